@@ -94,7 +94,7 @@ def parse_time(c: ColumnOrName, fmt: str = INCIDENT_TIME_FORMAT) -> Column:
 
 def parse_date_prefix(c: ColumnOrName) -> Column:
     """DATE from the first 10 characters (``yyyy-MM-dd``); NULL when invalid."""
-    return F.try_to_date(text_prefix(c, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text_prefix(c, 10), "yyyy-MM-dd")
 
 
 def two_digits(c: ColumnOrName) -> Column:
