@@ -101,7 +101,7 @@ WITH b AS (
   FROM (SELECT *, TRY_CAST(substr(time_stamp, 1, 10) AS DATE) AS d FROM trade_bars)),
 s AS (SELECT trade_id, bar_group, min(profit)::INT AS mn, max(profit)::INT AS mx, avg(profit)::DOUBLE AS av,
         sum(profit)::BIGINT AS sm FROM b GROUP BY ALL),
-t AS (SELECT trade_id, bar_group + 1 AS target, mn, mx, av, sm FROM s
+t AS (SELECT trade_id, bar_group + 1 AS target, mn, mx, av, sm FROM s WHERE bar_group >= 1
       UNION ALL SELECT trade_id, 1 AS target, mn, mx, av, sm FROM s WHERE bar_group = 1)
 SELECT b.trade_id, bar_num, year, month, b.bar_group, profit, {", ".join(BAR_SIGNALS)},
   mn AS lag_profit_min, mx AS lag_profit_max, av AS lag_profit_avg, sm AS lag_profit_sum

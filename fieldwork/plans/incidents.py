@@ -26,7 +26,7 @@ from fieldwork.functions import (
 from fieldwork.operators.relational import top_k
 from fieldwork.operators.stats import distinct_profile, mean_of_counts, missing_profile
 from fieldwork.session import checkpoint_root, job_folder
-from fieldwork.sources.tables import INCIDENT_COLUMNS, read_table
+from fieldwork.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_table
 
 # Columns of the typed incident table, in output order.
 TYPED_COLUMNS = [
@@ -240,6 +240,33 @@ def incident_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     return distinct_profile(read_table(spark, root, "incidents"))
 
 
+def _missing_sql() -> str:
+    parts = []
+    for f in INCIDENT_SCHEMA.fields:
+        c, t = f.name, f.dataType.simpleString()
+        strict = f"{c} IS NULL" + (f" OR isnan({c})" if t == "double" else "")
+        if t in ("int", "bigint", "double"):
+            broad = f"{strict} OR {c} = 0"
+        elif t == "string":
+            broad = f"{strict} OR length({c}) = 0" + (f" OR {c} = 'false'" if c in ("arrest", "domestic") else "")
+        else:
+            broad = strict
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {strict}) AS n_null, "
+            f"count(*) FILTER (WHERE {broad}) AS n_missing FROM incidents"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+INCIDENT_MISSING_PROFILE_SQL = _missing_sql()
+
+INCIDENT_DISTINCT_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END))::BIGINT "
+    f"AS n_distinct FROM incidents"
+    for c in INCIDENT_COLUMNS
+)
+
+
 def date_range(incidents: DataFrame) -> DataFrame:
     return usable_incidents(incidents).agg(
         F.min("event_time").alias("first_event"),
