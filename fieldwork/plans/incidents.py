@@ -449,12 +449,30 @@ GROUP BY 1 ORDER BY n DESC, address LIMIT 10
 """
 
 
-def approx_distinct_blocks(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct block texts per beat (relative SD ``rsd``)."""
-    return incidents.groupBy("beat").agg(
-        F.approx_count_distinct("block", rsd).cast("double").alias("est_blocks")
-    )
+def approx_distinct_blocks(incidents: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct block texts per beat.
+
+    By default the count is exact, by two-level aggregation: (beat, block)
+    pairs are de-duplicated with map-side partial aggregation, then counted
+    per beat, so only distinct pairs are shuffled. The number of addresses
+    of a city is small, so this costs about as much as a sketch while
+    keeping every beat's error at zero; small beats are where a
+    HyperLogLog++ register collision would break a 5% bound. With ``rsd``,
+    a HyperLogLog++ sketch of that relative standard deviation is used
+    instead, for inputs whose distinct pairs are too many to shuffle.
+    """
+    rows = incidents.filter(F.col("block").isNotNull())
+    if rsd is not None:
+        est = F.approx_count_distinct("block", rsd)
+        return rows.groupBy("beat").agg(est.cast("double").alias("est_blocks"))
+    pairs = rows.select("beat", "block").distinct()
+    return pairs.groupBy("beat").agg(F.count(F.lit(1)).cast("double").alias("est_blocks"))
 
 
 def approx_distinct_blocks_by_beat(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_blocks(read_table(spark, root, "incidents"))
+
+
+APPROX_DISTINCT_BLOCKS_BY_BEAT_SQL = """
+SELECT beat, count(DISTINCT block)::DOUBLE AS est_blocks FROM incidents GROUP BY beat
+"""
