@@ -84,12 +84,14 @@ def match_substrings(df: DataFrame, words: str, needles: Sequence[str] = ("nu",
 
     A needle found in two words of a row gives two rows; a needle found
     twice in one word gives one. Adds a ``needle`` column and drops ``words``.
+    The needle test is a fixed array of ``contains`` expressions, which stays
+    inside generated code (a lambda over the needle list would not).
     """
-    needle_arr = F.array(*[F.lit(n) for n in needles])
-    word = F.lower(F.col("_word")) if lower else F.col("_word")
     exploded = df.select("*", F.explode(words).alias("_word")).drop(words)
-    hits = F.filter(needle_arr, lambda n: F.contains(word, n))
-    return exploded.select("*", F.explode(hits).alias("needle")).drop("_word")
+    word = F.lower(F.col("_word")) if lower else F.col("_word")
+    hits = F.array(*[F.when(word.contains(n), F.lit(n)) for n in needles])
+    out = exploded.select("*", F.explode(hits).alias("needle")).drop("_word")
+    return out.filter(F.col("needle").isNotNull())
 
 
 def attach_group_stats(df: DataFrame, keys: Sequence[str], value: str, prefix: str = "") -> DataFrame:

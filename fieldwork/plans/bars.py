@@ -8,6 +8,8 @@ statistics of its trade's group g-1 (group 1 by its own).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,13 +176,13 @@ UNION ALL SELECT 'Average MAPE:', avg(mape) FROM m
 MODEL_FEATURES = ["bar_num", *BAR_SIGNALS, *LAG_STATS]
 
 
-def backtest(bars: DataFrame, seed: int = 42) -> DataFrame:
+def backtest(bars: DataFrame, seed: int = 42, parallelism: int = 4) -> DataFrame:
     """Walk-forward random-forest backtest: per fold, fit on its training
     months only and score its test month; MAPE per fold plus summary rows.
 
     The tagged feature table is checkpointed once and shared by all folds;
-    each fold's fit is a distributed MLlib job. The loop runs over the fixed
-    fold calendar, not over data.
+    each fold's fit is a distributed MLlib job. Only the fold calendar (at
+    most 15 labels) and one number per fold come back to the driver.
     """
     rows = fold_rows(bars)
     cond = F.col("profit").isNotNull()
@@ -189,24 +191,20 @@ def backtest(bars: DataFrame, seed: int = 42) -> DataFrame:
     rows = rows.filter(cond).withColumn("label", F.col("profit").cast("double")).checkpoint(eager=True)
     roles = rows.groupBy("fold").agg(F.count_distinct("role").alias("_roles")).filter(F.col("_roles") == 2)
     folds = sorted(r.fold for r in roles.select("fold").collect())
-    results = []
-    for fold in folds:
+
+    def run_fold(fold: str) -> tuple[str, float | None]:
         train = rows.filter((F.col("fold") == fold) & (F.col("role") == "train"))
         test = rows.filter((F.col("fold") == fold) & (F.col("role") == "test"))
         model = fit_pipeline(train, [], MODEL_FEATURES, forest_regressor(seed=seed))
         scored = model.transform(test)
-        results.append(
-            scored.agg(F.avg(abs_pct_error("prediction", "label")).alias("mape")).select(
-                F.lit(fold).alias("label"), "mape"
-            )
-        )
+        return fold, scored.agg(F.avg(abs_pct_error("prediction", "label"))).first()[0]
+
+    # Folds are independent: their fits are submitted from a few threads so
+    # the cluster runs several folds' jobs at once.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(run_fold, folds))
     spark = bars.sparkSession
-    if not results:
-        return spark.createDataFrame([], "label string, mape double")
-    per_fold = results[0]
-    for r in results[1:]:
-        per_fold = per_fold.unionByName(r)
-    per_fold = spark.createDataFrame(per_fold.collect(), "label string, mape double")
+    per_fold = spark.createDataFrame(results, "label string, mape double")
     return with_summary(per_fold)
 
 

@@ -25,7 +25,7 @@ from fieldwork.functions import (
 )
 from fieldwork.operators.relational import top_k
 from fieldwork.operators.stats import distinct_profile, mean_of_counts, missing_profile
-from fieldwork.session import checkpoint_root, job_folder
+from fieldwork.session import checkpoint_root, job_folder, table_path
 from fieldwork.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_table
 
 # Columns of the typed incident table, in output order.
@@ -154,7 +154,9 @@ def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
         row = spark.read.text(f"{table_dir}/_current").first()
     except Exception:
         return None
-    return f"{table_dir}/{row.value}" if row else None
+    if not row:
+        return None
+    return row.value if row.value.startswith("/") or "://" in row.value else f"{table_dir}/{row.value}"
 
 
 def commit_snapshot(spark: SparkSession, table_dir: str, df: DataFrame) -> str:
@@ -173,23 +175,27 @@ def _next_serial(spark: SparkSession, table_dir: str) -> int:
     cur = current_snapshot(spark, table_dir)
     if cur is None:
         return 1
-    try:
-        return int(cur.rsplit("-", 1)[1]) + 1
-    except ValueError:
-        return 1
+    tail = cur.rsplit("-", 1)[-1]
+    return int(tail) + 1 if tail.isdigit() else 1
 
 
 def apply_updates(spark: SparkSession, table_dir: str, updates: DataFrame) -> str:
     """Merge ``updates`` into the current snapshot and commit the result in its place."""
     cur = current_snapshot(spark, table_dir)
-    base = spark.read.parquet(cur)
+    base = spark.read.schema(INCIDENT_SCHEMA).parquet(cur)
     return commit_snapshot(spark, table_dir, merge_updates(base, updates))
 
 
+def point_to(spark: SparkSession, table_dir: str, path: str) -> None:
+    """Make an existing Parquet folder or file the current snapshot, without copying it."""
+    spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("overwrite").text(f"{table_dir}/_current")
+
+
 def merge_incident_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the newer extract into a managed copy of the incident table."""
+    """Upsert the newer extract into the incident table; the merged table
+    becomes the current snapshot in place of the base."""
     table_dir = job_folder(spark, "incident_table")
-    commit_snapshot(spark, table_dir, read_table(spark, root, "incidents"))
+    point_to(spark, table_dir, table_path(root, "incidents"))
     path = apply_updates(spark, table_dir, read_table(spark, root, "incident_updates"))
     return spark.read.parquet(path).select(*INCIDENT_COLUMNS)
 

@@ -42,8 +42,10 @@ def parse_ngrams(lines: DataFrame, line: str = "line", keep_rejected: bool = Fal
     whether a line is usable; with ``keep_rejected`` the rejected lines stay
     in the output with a ``reason``.
     """
-    tok = ngram_tokens(F.col(line))
-    df = lines.select(tok.alias("_tok"))
+    # The one-element explode computes the split once per line: without it
+    # the optimizer inlines the split into every filter and projection that
+    # reads a token.
+    df = lines.select(F.explode(F.array(ngram_tokens(F.col(line)))).alias("_tok"))
     n = F.size("_tok")
     df = df.select(
         F.when(n == 4, F.slice("_tok", 1, 1)).when(n == 5, F.slice("_tok", 1, 2)).alias("words"),
@@ -79,7 +81,10 @@ def parse_positional(lines: DataFrame, fields: Mapping[str, int], sep: str = ","
     """
     parts = F.split(F.col(line), sep_pattern(sep), -1)
     cols = [strip_blanks(F.get(F.col("_parts"), pos)).alias(name) for name, pos in fields.items()]
-    return lines.select(parts.alias("_parts")).select(*cols, F.size("_parts").alias("_n_fields"))
+    # As for n-gram lines, the one-element explode keeps the split from being
+    # repeated in every expression that reads a field.
+    split_once = lines.select(F.explode(F.array(parts)).alias("_parts"))
+    return split_once.select(*cols, F.size("_parts").alias("_n_fields"))
 
 
 def sep_pattern(sep: str) -> str:
