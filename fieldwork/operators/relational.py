@@ -97,24 +97,19 @@ def match_substrings(df: DataFrame, words: str, needles: Sequence[str] = ("nu",
 def attach_group_stats(df: DataFrame, keys: Sequence[str], value: str, prefix: str = "") -> DataFrame:
     """Each row with its own group's min, max, mean and sum of ``value``.
 
-    Rows with a NULL key drop, as in an inner join to the group table.
-    Computed as window aggregates, so the rows are shuffled once by key.
+    Rows with a NULL key drop, as in an inner join to the group table. The
+    statistics are aggregated first (partial aggregation inside each task,
+    so a key holding a large share of the rows is reduced before any
+    shuffle) and then joined back; the group table has one row per key, and
+    adaptive execution broadcasts it or splits a skewed join partition.
     """
-    from pyspark.sql import Window
+    from fieldwork.operators.stats import group_stats
 
-    w = Window.partitionBy(*keys)
-    v = F.col(value)
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    return df.filter(cond).withColumns(
-        {
-            f"{prefix}min": F.min(v).over(w),
-            f"{prefix}max": F.max(v).over(w),
-            f"{prefix}avg": F.avg(v).over(w),
-            f"{prefix}sum": F.sum(v).over(w),
-        }
-    )
+    rows = df.filter(cond)
+    return rows.join(group_stats(rows, keys, value, prefix), list(keys), "inner")
 
 
 def join_features(df: DataFrame, features: DataFrame, keys: Sequence[str]) -> DataFrame:

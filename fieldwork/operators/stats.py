@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_EXACT = "decimal(38,0)"
+
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
     """Row count per key."""
@@ -179,3 +181,56 @@ def pearson_exact(n: Column, sx1: Column, sxx1: Column, sx2: Column, sxx2: Colum
     perfect = (c > 0) & ((c * c).cast(dec) == (v1 * v2).cast(dec))
     r = c.cast("double") / F.sqrt(v1.cast("double") * v2.cast("double"))
     return r, undefined | perfect
+
+
+def period_series(df: DataFrame, key: str, period: str, periods: Sequence[object]) -> DataFrame:
+    """One row per key with its row count in each listed period as columns
+    ``n0..n{k-1}`` (0 where it has none), plus exact moments ``sx``, ``sxx``.
+
+    The periods are a parameter, so the pivot needs no pass to discover its
+    columns; counts are partial-aggregated in each task before the shuffle.
+    """
+    periods = list(periods)
+    counts = df.filter(F.col(period).isin(periods)).groupBy(key).agg(
+        *[F.count_if(F.col(period) == p).cast("long").alias(f"n{i}") for i, p in enumerate(periods)]
+    )
+    ns = [F.col(f"n{i}").cast(_EXACT) for i in range(len(periods))]
+    sx, sxx = ns[0], ns[0] * ns[0]
+    for n in ns[1:]:
+        sx, sxx = sx + n, sxx + n * n
+    return counts.withColumns({"sx": sx.cast(_EXACT), "sxx": sxx.cast(_EXACT)})
+
+
+def series_pair_corr(n_periods: int, left: str = "1", right: str = "2") -> tuple[Column, Column]:
+    """Pearson r of two ``period_series`` rows whose columns carry the
+    suffixes ``left`` and ``right``, and the flag for pairs to leave out."""
+    sxy = None
+    for i in range(n_periods):
+        term = F.col(f"n{i}{left}").cast(_EXACT) * F.col(f"n{i}{right}").cast(_EXACT)
+        sxy = term if sxy is None else sxy + term
+    return pearson_exact(
+        F.lit(n_periods), F.col(f"sx{left}"), F.col(f"sxx{left}"), F.col(f"sx{right}"), F.col(f"sxx{right}"), sxy
+    )
+
+
+def pairwise_correlation(df: DataFrame, key: str, period: str, periods: Sequence[object],
+                         broadcast_limit: int = 20_000, blocks: int | None = None) -> DataFrame:
+    """Pearson r between the per-period count series of every pair of keys.
+
+    Output ``{key}1`` (the larger key), ``{key}2`` and ``corr``, strongest
+    first. Each key's series and moments are computed once; pairs are formed
+    by ``unordered_pairs`` (broadcast below a checked key count, block-pair
+    equi-joins above it). Constant series and r exactly 1 are left out,
+    decided on exact integer moments.
+    """
+    from fieldwork.operators.relational import unordered_pairs
+
+    series = period_series(df, key, period, periods)
+    pairs = unordered_pairs(series, key, broadcast_limit=broadcast_limit, blocks=blocks)
+    r, drop = series_pair_corr(len(list(periods)))
+    return (
+        pairs.select(F.col(f"{key}1"), F.col(f"{key}2"), r.alias("corr"), drop.alias("_drop"))
+        .filter(~F.col("_drop"))
+        .drop("_drop")
+        .orderBy(F.col("corr").desc(), f"{key}1", f"{key}2")
+    )

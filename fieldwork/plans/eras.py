@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldwork.operators.relational import top_k, unordered_pairs
-from fieldwork.operators.stats import annualised_count, pearson_exact
+from fieldwork.operators.relational import top_k
+from fieldwork.operators.stats import annualised_count, pairwise_correlation, period_series, series_pair_corr
 from fieldwork.session import job_folder
 from fieldwork.sources.sinks import write_csv
 from fieldwork.sources.tables import read_table
@@ -210,49 +210,18 @@ ERA_TOP_CODE_CHANGES_SQL = _top_changes_sql("iucr")
 
 
 def yearly_series(incidents: DataFrame, years: Sequence[int] = CORRELATION_YEARS) -> DataFrame:
-    """One row per beat with its count in each year (0 when absent) as
-    columns ``y0..y{n-1}``, plus exact moments ``sx`` and ``sxx``.
-
-    The years are a fixed parameter, so the pivot needs no pass to discover
-    its columns, and each beat's moments are computed once, not per pair.
-    """
-    years = list(years)
-    counts = incidents.filter(F.col("year").isin(years)).groupBy("beat").agg(
-        *[F.count_if(F.col("year") == y).cast("long").alias(f"y{i}") for i, y in enumerate(years)]
-    )
-    ys = [F.col(f"y{i}").cast("decimal(38,0)") for i in range(len(years))]
-    sx = ys[0]
-    sxx = ys[0] * ys[0]
-    for y in ys[1:]:
-        sx = sx + y
-        sxx = sxx + y * y
-    return counts.withColumns({"sx": sx.cast("decimal(38,0)"), "sxx": sxx.cast("decimal(38,0)")})
-
-
-def _pair_corr(n_years: int) -> tuple[Column, Column]:
-    sxy = None
-    for i in range(n_years):
-        term = F.col(f"y{i}1").cast("decimal(38,0)") * F.col(f"y{i}2").cast("decimal(38,0)")
-        sxy = term if sxy is None else sxy + term
-    return pearson_exact(F.lit(n_years), F.col("sx1"), F.col("sxx1"), F.col("sx2"), F.col("sxx2"), sxy)
+    """One row per beat with its count in each year (0 when absent) and exact moments."""
+    return period_series(incidents, "beat", "year", years)
 
 
 def beat_correlations(incidents: DataFrame, years: Sequence[int] = CORRELATION_YEARS,
                       broadcast_limit: int = 20_000, blocks: int | None = None) -> DataFrame:
-    """Pearson r of yearly counts for every unordered pair of beats, strongest first.
+    """Pearson r of yearly counts for every unordered pair of beats, by r descending.
 
     Pairs with a constant series or with r exactly 1 are left out, decided on
     exact integer moments.
     """
-    series = yearly_series(incidents, years)
-    pairs = unordered_pairs(series, "beat", broadcast_limit=broadcast_limit, blocks=blocks)
-    r, drop = _pair_corr(len(years))
-    return (
-        pairs.select(F.col("beat1"), F.col("beat2"), r.alias("corr"), drop.alias("_drop"))
-        .filter(~F.col("_drop"))
-        .select("beat1", "beat2", "corr")
-        .orderBy(F.col("corr").desc(), "beat1", "beat2")
-    )
+    return pairwise_correlation(incidents, "beat", "year", years, broadcast_limit, blocks)
 
 
 def correlated_beats(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +245,7 @@ def adjacent_correlations(incidents: DataFrame, adjacency: DataFrame,
     s2 = series.select(*[F.col(c).alias(f"{c}2") for c in cols])
     pairs = adjacency.dropDuplicates(["beat", "neighbor_beat"])
     joined = pairs.join(s1, pairs["beat"] == s1["beat1"]).join(s2, pairs["neighbor_beat"] == s2["beat2"])
-    r, drop = _pair_corr(len(years))
+    r, drop = series_pair_corr(len(years))
     return (
         joined.select("beat", "neighbor_beat", r.alias("corr"), "shared_edge_m", drop.alias("_drop"))
         .filter(~F.col("_drop"))
