@@ -125,11 +125,10 @@ def parse_quoted_csv(lines: DataFrame, schema: T.StructType, header_first_field:
     """Split CSV text lines on commas outside double quotes into typed columns,
     dropping header lines recognised by their first field."""
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = lines.select(F.from_csv(F.col(line), ddl, {"escape": '"', "mode": "PERMISSIVE"}).alias("r")).select("r.*")
     if header_first_field is not None:
-        first = schema.fields[0].name
-        parsed = parsed.filter(F.col(first).isNull() | (F.col(first).cast("string") != header_first_field))
-    return parsed
+        first = F.regexp_replace(F.substring_index(F.col(line), ",", 1), '"', "")
+        lines = lines.filter(F.coalesce(first != header_first_field, F.lit(True)))
+    return lines.select(F.from_csv(F.col(line), ddl, {"escape": '"', "mode": "PERMISSIVE"}).alias("r")).select("r.*")
 
 
 def lines_of(df: DataFrame, cols: Sequence[str], sep: str = "\t") -> DataFrame:
