@@ -138,12 +138,24 @@ def missing_profile(df: DataFrame, false_text: Sequence[str] = ()) -> DataFrame:
 
 
 def distinct_profile(df: DataFrame) -> DataFrame:
-    """Per column, the exact number of distinct values (NULL counts as one)."""
-    wide = df.agg(*[distinct_count_expr(c).alias(c) for c in df.columns])
-    rows = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("n_distinct")) for c in df.columns]
-    )
-    return wide.select(F.inline(rows))
+    """Per column, the exact number of distinct values (NULL counts as one).
+
+    Each column is de-duplicated on its own, so every branch scans one Parquet
+    column and shuffles only that column's distinct values after map-side
+    de-duplication; NULL stays as one value of its own, and doubles
+    group by value. This avoids the row-per-column ``Expand`` that many
+    ``count(DISTINCT ...)`` aggregates in one select would plan.
+    """
+    parts = [
+        df.select(c).distinct().agg(F.count(F.lit(1)).alias("n_distinct")).select(
+            F.lit(c).alias("column_name"), F.col("n_distinct").cast("long")
+        )
+        for c in df.columns
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionAll(p)
+    return out
 
 
 def percent_drop(df: DataFrame, period: str, start: int, end: int) -> DataFrame:
