@@ -9,7 +9,7 @@ their own names) sits beside the jobs whose result it states.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions import (
@@ -415,6 +415,66 @@ ARRESTS_BY_WEEKDAY_SQL = _arrests_by_sql("weekday", "dayofweek(t)::VARCHAR")
 ARRESTS_BY_MONTH_SQL = _arrests_by_sql("month", "strftime(t, '%m')")
 
 
+# Parts of the day by 24-hour clock: (name, first hour, last hour).
+DAY_PARTS = (("night", 0, 5), ("morning", 6, 11), ("afternoon", 12, 17), ("evening", 18, 23))
+
+
+def part_of_day(ts: Column) -> Column:
+    """Name of the part of the day of a timestamp, by ``DAY_PARTS``."""
+    h = F.hour(ts)
+    out = F.lit(None).cast("string")
+    for name, lo, hi in reversed(DAY_PARTS):
+        out = F.when(h.between(lo, hi), F.lit(name)).otherwise(out)
+    return out
+
+
+def arrests_by_day_part(incidents: DataFrame) -> DataFrame:
+    """Arrests with a usable date per part of the day, busiest first."""
+    return count_desc(arrests(incidents).select(part_of_day(F.col("event_time")).alias("part_of_day")), "part_of_day")
+
+
+def arrests_by_part_of_day(spark: SparkSession, root: str) -> DataFrame:
+    return arrests_by_day_part(read_table(spark, root, "incidents"))
+
+
+ARRESTS_BY_PART_OF_DAY_SQL = _arrests_by_sql(
+    "part_of_day",
+    "CASE WHEN hour(t) < 6 THEN 'night' WHEN hour(t) < 12 THEN 'morning' "
+    "WHEN hour(t) < 18 THEN 'afternoon' ELSE 'evening' END",
+)
+
+
+def weekday_hour_counts(incidents: DataFrame) -> DataFrame:
+    """Incidents with a usable date per (weekday, hour) cell, repeats counting."""
+    rows = usable_incidents(incidents).select(
+        day_of_week("event_time").alias("weekday"), hour_of_day("event_time").alias("hour")
+    )
+    return rows.groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("n")).orderBy("weekday", "hour")
+
+
+def incident_weekday_hour_counts(spark: SparkSession, root: str) -> DataFrame:
+    return weekday_hour_counts(read_table(spark, root, "incidents"))
+
+
+INCIDENT_WEEKDAY_HOUR_COUNTS_SQL = f"""
+SELECT dayofweek(t)::VARCHAR AS weekday, strftime(t, '%H') AS hour, count(*) AS n
+FROM (SELECT {USABLE_TIME_SQL} AS t FROM incidents) WHERE t IS NOT NULL
+GROUP BY ALL ORDER BY weekday, hour
+"""
+
+
+def beat_year_table(incidents: DataFrame) -> DataFrame:
+    """Rows per (beat, year column), every row counting; the yearly series per beat."""
+    return incidents.groupBy("beat", "year").agg(F.count(F.lit(1)).alias("n")).orderBy("beat", "year")
+
+
+def beat_year_counts(spark: SparkSession, root: str) -> DataFrame:
+    return beat_year_table(read_table(spark, root, "incidents"))
+
+
+BEAT_YEAR_COUNTS_SQL = "SELECT beat, year, count(*) AS n FROM incidents GROUP BY ALL ORDER BY beat, year"
+
+
 # --- hot spots --------------------------------------------------------------------------
 
 
