@@ -206,6 +206,30 @@ ERA_TOP_BEAT_CHANGES_SQL = _top_changes_sql("beat")
 ERA_TOP_CODE_CHANGES_SQL = _top_changes_sql("iucr")
 
 
+def describe_codes(changes: DataFrame, codes: DataFrame) -> DataFrame:
+    """Top-code changes with the lookup's category and description.
+
+    The offence-code lookup is a fixed list of about a hundred codes, so it
+    is broadcast; codes missing from it keep NULL descriptions.
+    """
+    lookup = codes.dropDuplicates(["iucr"]).select("iucr", "primary_type", "description")
+    return changes.join(F.broadcast(lookup), "iucr", "left").select(
+        "iucr", "primary_type", "description", "rank_early", "rank_late", "status"
+    ).orderBy(F.coalesce("rank_late", "rank_early"), "iucr")
+
+
+def era_top_codes_described(spark: SparkSession, root: str) -> DataFrame:
+    per_year = era_average_by(read_table(spark, root, "incidents"), "iucr")
+    return describe_codes(top_changes(per_year, "iucr"), read_table(spark, root, "offense_codes"))
+
+
+ERA_TOP_CODES_DESCRIBED_SQL = f"""
+WITH t AS ({_top_changes_sql("iucr")})
+SELECT t.iucr, o.primary_type, o.description, rank_early, rank_late, status
+FROM t LEFT JOIN (SELECT DISTINCT ON (iucr) * FROM offense_codes) o ON o.iucr = t.iucr
+"""
+
+
 # --- correlated beats ----------------------------------------------------------------------------
 
 

@@ -90,3 +90,28 @@ def test_text_round_trip(spark, tmp_path):
     assert sorted(r.line for r in read_lines(spark, str(tmp_path / "tuples")).collect()) == ["(a,1)", "(b,)"]
     sinks.write_sorted_shards(df.withColumn("s", F.lit(0)), str(tmp_path / "shards"), "s", "k")
     assert spark.read.option("header", True).csv(str(tmp_path / "shards")).count() == 2
+
+
+def test_metrics_agree_with_mllib_evaluators(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+
+    from fieldwork.operators import ml
+
+    reg = spark.createDataFrame([(1.0, 1.5), (2.0, 1.0), (3.0, 3.0), (4.0, 6.0)], "label double, prediction double")
+    ours = reg.agg(ml.rmse(reg)).first()[0]
+    theirs = RegressionEvaluator(metricName="rmse").evaluate(reg)
+    assert math.isclose(ours, theirs)
+    cls = spark.createDataFrame([(1, 1.0), (0, 1.0), (1, 1.0), (0, 0.0)], "Survived int, prediction double")
+    row = ml.accuracy(cls, "Survived", "prediction").first()
+    acc = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(
+        cls.withColumn("label", F.col("Survived").cast("double"))
+    )
+    assert math.isclose(row.accuracy, acc) and math.isclose(row.error, 1 - acc)
+
+
+def test_mape_by_group(spark):
+    from fieldwork.operators import ml
+
+    df = spark.createDataFrame([("a", 10.0, 12.0), ("a", 0.0, 1.0), ("b", -5.0, -4.0)], "g string, y double, p double")
+    got = {r.g: r.mape for r in ml.mape(df, "y", "p", by=["g"]).collect()}
+    assert math.isclose(got["a"], 0.2) and math.isclose(got["b"], 0.2)
