@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions import abs_pct_error, fixed_bucket, parse_date_prefix, truncate_int
@@ -118,10 +118,14 @@ def fold_rows(bars: DataFrame) -> DataFrame:
 
 
 def fold_sizes(bars: DataFrame) -> DataFrame:
-    """Rows per (fold, role), keeping only folds that have both roles."""
+    """Rows per (fold, role), keeping only folds that have both roles.
+
+    The tagged rows are aggregated once; the both-roles check runs over the
+    handful of aggregated (fold, role) rows.
+    """
     counts = fold_rows(bars).groupBy("fold", "role").agg(F.count(F.lit(1)).alias("n_rows"))
-    both = counts.groupBy("fold").agg(F.count_distinct("role").alias("_roles")).filter(F.col("_roles") == 2)
-    return counts.join(both.select("fold"), "fold", "left_semi")
+    roles = F.count(F.lit(1)).over(Window.partitionBy("fold"))
+    return counts.withColumn("_roles", roles).filter(F.col("_roles") == 2).drop("_roles")
 
 
 def bar_walk_forward_folds(spark: SparkSession, root: str) -> DataFrame:
@@ -149,13 +153,19 @@ def with_summary(per_fold: DataFrame) -> DataFrame:
 
 
 def naive_mape(bars: DataFrame) -> DataFrame:
-    """Per fold, MAPE of forecasting profit by the previous group's mean, plus summary rows."""
+    """Per fold, MAPE of forecasting profit by the previous group's mean, plus summary rows.
+
+    One aggregation over the tagged rows yields both the fold's test error
+    and whether the fold has training rows at all.
+    """
     rows = fold_rows(bars)
-    valid = rows.join(fold_sizes(bars).select("fold").distinct(), "fold", "left_semi")
-    test = valid.filter(F.col("role") == "test")
-    per_fold = test.groupBy(F.col("fold").alias("label")).agg(
-        F.avg(abs_pct_error("lag_profit_avg", F.col("profit").cast("double"))).alias("mape")
+    ape = abs_pct_error("lag_profit_avg", F.col("profit").cast("double"))
+    per_fold = rows.groupBy(F.col("fold").alias("label")).agg(
+        F.avg(F.when(F.col("role") == "test", ape)).alias("mape"),
+        F.count_if(F.col("role") == "train").alias("_train"),
+        F.count_if(F.col("role") == "test").alias("_test"),
     )
+    per_fold = per_fold.filter((F.col("_train") > 0) & (F.col("_test") > 0)).select("label", "mape")
     return with_summary(per_fold)
 
 
