@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from fieldwork.plans.bars import clean_bars
 from fieldwork.session import job_folder
@@ -39,11 +40,15 @@ def group_stats_stream(bars: DataFrame) -> DataFrame:
 
 
 def run_bar_group_stats(spark: SparkSession, bars: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    agg = group_stats_stream(bars)
-    run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)), checkpoint)
+    run_until_caught_up(bar_group_stats_writer(bars, out_dir), checkpoint)
     return latest_rows(spark, out_dir, ["trade_id", "bar_group"], GROUP_STATS_SCHEMA)
 
 
+def bar_group_stats_writer(bars: DataFrame, out_dir: str) -> DataStreamWriter:
+    """Live group statistics as a stream writer publishing changed groups per batch."""
+    return group_stats_stream(bars).writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
+
+
 def stream_bar_group_stats(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "stream_bar_group_stats")
     bars = stream_files(spark, root, TRADE_BAR_SCHEMA, glob="trade_bars.parquet")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from fieldwork.functions import hour_of_day, strip_blanks
 from fieldwork.plans.incidents import (
@@ -77,10 +78,14 @@ def run_load(spark: SparkSession, rows: DataFrame, out_dir: str, checkpoint: str
     keeps one copy even when copies arrive in different batches; the state
     holds ids only.
     """
-    typed_dir, quarantine_dir = f"{out_dir}/typed", f"{out_dir}/quarantine"
+    run_until_caught_up(load_stream_writer(rows, out_dir), checkpoint)
+    return read_loaded(spark, f"{out_dir}/typed", f"{out_dir}/quarantine")
+
+
+def load_stream_writer(rows: DataFrame, out_dir: str) -> DataStreamWriter:
+    """The continuous load as a stream writer, to start with any trigger."""
     deduped = rows.dropDuplicates(["id"])
-    run_until_caught_up(deduped.writeStream.foreachBatch(load_writer(typed_dir, quarantine_dir)), checkpoint)
-    return read_loaded(spark, typed_dir, quarantine_dir)
+    return deduped.writeStream.foreachBatch(load_writer(f"{out_dir}/typed", f"{out_dir}/quarantine"))
 
 
 def read_loaded(spark: SparkSession, typed_dir: str, quarantine_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -106,14 +111,19 @@ def run_upsert(spark: SparkSession, base: DataFrame, updates: DataFrame, table_d
     committed as the new snapshot. Merging is idempotent, so a batch
     replayed after a restart changes nothing.
     """
+    run_until_caught_up(upsert_stream_writer(spark, base, updates, table_dir), checkpoint)
+    return spark.read.parquet(current_snapshot(spark, table_dir)).select(*INCIDENT_COLUMNS)
+
+
+def upsert_stream_writer(spark: SparkSession, base: DataFrame, updates: DataFrame, table_dir: str) -> DataStreamWriter:
+    """The continuous upsert as a stream writer; seeds the table from ``base`` once."""
     if current_snapshot(spark, table_dir) is None:
         commit_snapshot(spark, table_dir, base.select(*INCIDENT_COLUMNS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_updates(spark, table_dir, batch)
 
-    run_until_caught_up(updates.writeStream.foreachBatch(apply), checkpoint)
-    return spark.read.parquet(current_snapshot(spark, table_dir)).select(*INCIDENT_COLUMNS)
+    return updates.writeStream.foreachBatch(apply)
 
 
 def stream_incident_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -138,11 +148,15 @@ def hour_counts(rows: DataFrame) -> DataFrame:
 
 def run_arrests_by_hour(spark: SparkSession, rows: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Keep per-hour arrest counts current; each batch publishes the hours it changed."""
-    agg = hour_counts(rows)
-    run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)), checkpoint)
+    run_until_caught_up(arrests_by_hour_writer(rows, out_dir), checkpoint)
     return latest_rows(spark, out_dir, ["hour"], HOUR_COUNTS_SCHEMA).orderBy(F.col("n").desc(), "hour")
 
 
+def arrests_by_hour_writer(rows: DataFrame, out_dir: str) -> DataStreamWriter:
+    """Live per-hour arrest counts as a stream writer publishing changed hours per batch."""
+    return hour_counts(rows).writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
+
+
 def stream_arrests_by_hour(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "stream_arrests_by_hour")
     return run_arrests_by_hour(spark, incident_stream(spark, root), f"{folder}/counts", f"{folder}/checkpoint")
@@ -150,11 +164,15 @@ def stream_arrests_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def run_weekly_counts(spark: SparkSession, rows: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Keep (beat, year, week) counts current; late rows update published weeks."""
-    agg = weekly_counts(rows)
-    run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)), checkpoint)
+    run_until_caught_up(weekly_counts_writer(rows, out_dir), checkpoint)
     return latest_rows(spark, out_dir, ["beat", "year", "week"], WEEK_COUNTS_SCHEMA)
 
 
+def weekly_counts_writer(rows: DataFrame, out_dir: str) -> DataStreamWriter:
+    """Live (beat, year, week) counts as a stream writer publishing changed weeks per batch."""
+    return weekly_counts(rows).writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
+
+
 def stream_weekly_beat_counts(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "stream_weekly_beat_counts")
     rows = incident_stream(spark, root, "incidents").unionByName(incident_stream(spark, root, "incident_updates"))
