@@ -16,18 +16,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
     every executor can reach. Only when the session leaves it unset (local
-    runs, tests) does this create a private folder and record it in the
-    session, so that later calls and ``DataFrame.checkpoint`` agree.
+    runs, tests) does this create a private folder and register it as the
+    context's checkpoint folder, so that later calls and
+    ``DataFrame.checkpoint`` agree.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="fieldwork-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldwork-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
