@@ -198,6 +198,8 @@ def backtest(bars: DataFrame, seed: int = 42, parallelism: int = 4) -> DataFrame
     cond = F.col("profit").isNotNull()
     for c in MODEL_FEATURES:
         cond = cond & F.col(c).isNotNull()
+    # Folds are fitted concurrently (below), so the rows keep the
+    # partitioning adaptive execution gave them.
     rows = rows.filter(cond).withColumn("label", F.col("profit").cast("double")).checkpoint(eager=True)
     roles = rows.groupBy("fold").agg(F.count_distinct("role").alias("_roles")).filter(F.col("_roles") == 2)
     folds = sorted(r.fold for r in roles.select("fold").collect())
