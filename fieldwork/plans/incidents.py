@@ -212,14 +212,23 @@ SELECT * EXCLUDE (_src, _rank) FROM (
 
 
 def row_counts(incidents: DataFrame) -> DataFrame:
-    """Raw rows, distinct rows, ids, arrests and unusable dates, in one row."""
-    return with_event_time(incidents).agg(
+    """Raw rows, distinct rows, ids, arrests and unusable dates, in one row.
+
+    The two distinct counts are separate de-duplications (whole rows; the id
+    column alone), each with map-side partial aggregation, instead of one
+    aggregate whose ``Expand`` copies every row once per distinct count. The
+    three one-row results are stacked and folded into a single row.
+    """
+    totals = with_event_time(incidents).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*INCIDENT_COLUMNS)).alias("n_distinct_rows"),
-        F.count_distinct("id").alias("n_ids"),
         F.count_if(text_equals("arrest", "true")).alias("n_arrests"),
         F.count_if(F.col("event_time").isNull()).alias("n_unusable_date"),
     )
+    rows = incidents.dropDuplicates().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+    ids = incidents.select("id").distinct().agg(F.count(F.lit(1)).alias("n_ids"))
+    stacked = totals.unionByName(rows, allowMissingColumns=True).unionByName(ids, allowMissingColumns=True)
+    cols = ["n_rows", "n_distinct_rows", "n_ids", "n_arrests", "n_unusable_date"]
+    return stacked.agg(*[F.max(c).cast("long").alias(c) for c in cols])
 
 
 def incident_row_counts(spark: SparkSession, root: str) -> DataFrame:
