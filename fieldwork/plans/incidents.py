@@ -39,7 +39,8 @@ TYPED_COLUMNS = [
 USABLE_TIME_SQL = "try_strptime(date, '%m/%d/%Y %I:%M:%S %p')"
 
 
-def _bool_text(c: str):
+def bool_text(c: str) -> Column:
+    """``true``/``false`` text as BOOLEAN; any other text is NULL."""
     return F.when(F.col(c) == "true", F.lit(True)).when(F.col(c) == "false", F.lit(False))
 
 
@@ -53,30 +54,37 @@ def usable_incidents(incidents: DataFrame) -> DataFrame:
     return with_event_time(incidents).filter(F.col("event_time").isNotNull())
 
 
+def typed_rows(parsed: DataFrame) -> DataFrame:
+    """Typed-table rows of raw rows that carry ``event_time``: usable dates
+    only, arrest and domestic as BOOLEAN, other columns unchanged."""
+    return parsed.filter(F.col("event_time").isNotNull()).select(
+        *[bool_text(c).alias(c) if c in ("arrest", "domestic") else F.col(c) for c in TYPED_COLUMNS]
+    )
+
+
+def quarantine_rows(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows of raw rows that carry ``event_time``: id, the raw date
+    text, and ``missing_date`` (NULL or blank) or ``bad_date``."""
+    missing = F.coalesce(strip_blanks("date") == "", F.lit(True))
+    return parsed.filter(F.col("event_time").isNull()).select(
+        "id",
+        F.col("date").alias("raw_date"),
+        F.when(missing, F.lit("missing_date")).otherwise(F.lit("bad_date")).alias("reason"),
+    )
+
+
 # --- load and quarantine -------------------------------------------------------
 
 
 def typed_incidents(incidents: DataFrame) -> DataFrame:
     """Distinct raw rows with a usable date, typed: event time as TIMESTAMP_NTZ,
     arrest and domestic as BOOLEAN, everything else copied unchanged."""
-    rows = incidents.dropDuplicates()
-    return usable_incidents(rows).select(
-        *[
-            _bool_text(c).alias(c) if c in ("arrest", "domestic") else F.col(c)
-            for c in TYPED_COLUMNS
-        ]
-    )
+    return typed_rows(with_event_time(incidents.dropDuplicates()))
 
 
 def quarantined_incidents(incidents: DataFrame) -> DataFrame:
     """Distinct raw rows with an unusable date: id, raw_date, reason."""
-    rows = with_event_time(incidents.dropDuplicates()).filter(F.col("event_time").isNull())
-    missing = F.coalesce(strip_blanks("date") == "", F.lit(True))
-    return rows.select(
-        "id",
-        F.col("date").alias("raw_date"),
-        F.when(missing, F.lit("missing_date")).otherwise(F.lit("bad_date")).alias("reason"),
-    )
+    return quarantine_rows(with_event_time(incidents.dropDuplicates()))
 
 
 def write_incident_tables(incidents: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -89,17 +97,8 @@ def write_incident_tables(incidents: DataFrame, out_dir: str) -> tuple[str, str]
     checkpoint_root(incidents.sparkSession)
     parsed = with_event_time(incidents.dropDuplicates()).checkpoint(eager=True)
     typed_path, quarantine_path = f"{out_dir}/incidents_typed", f"{out_dir}/incidents_quarantine"
-    typed = parsed.filter(F.col("event_time").isNotNull()).select(
-        *[_bool_text(c).alias(c) if c in ("arrest", "domestic") else F.col(c) for c in TYPED_COLUMNS]
-    )
-    typed.write.mode("overwrite").partitionBy("year").parquet(typed_path)
-    bad = parsed.filter(F.col("event_time").isNull())
-    missing = F.coalesce(strip_blanks("date") == "", F.lit(True))
-    bad.select(
-        "id",
-        F.col("date").alias("raw_date"),
-        F.when(missing, F.lit("missing_date")).otherwise(F.lit("bad_date")).alias("reason"),
-    ).write.mode("overwrite").parquet(quarantine_path)
+    typed_rows(parsed).write.mode("overwrite").partitionBy("year").parquet(typed_path)
+    quarantine_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
     return typed_path, quarantine_path
 
 

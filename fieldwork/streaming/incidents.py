@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from fieldwork.functions import hour_of_day, strip_blanks
+from fieldwork.functions import hour_of_day
 from fieldwork.plans.incidents import (
     TYPED_COLUMNS,
-    _bool_text,
     apply_updates,
     commit_snapshot,
     current_snapshot,
+    quarantine_rows,
+    typed_rows,
     with_event_time,
 )
 from fieldwork.plans.weekly import weekly_counts
 from fieldwork.session import job_folder
 from fieldwork.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_table
-from fieldwork.streaming import latest_rows, run_until_caught_up, stream_files, changelog_writer
+from fieldwork.streaming import changelog_writer, latest_rows, run_until_caught_up, stream_files
 
 HOUR_COUNTS_SCHEMA = T.StructType([T.StructField("hour", T.StringType()), T.StructField("n", T.LongType())])
 WEEK_COUNTS_SCHEMA = T.StructType(
@@ -56,16 +57,8 @@ def load_writer(typed_dir: str, quarantine_dir: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = with_event_time(batch).persist()
-        typed = parsed.filter(F.col("event_time").isNotNull()).select(
-            *[_bool_text(c).alias(c) if c in ("arrest", "domestic") else F.col(c) for c in TYPED_COLUMNS]
-        )
-        typed.write.mode("overwrite").partitionBy("year").parquet(f"{typed_dir}/batch={batch_id}")
-        missing = F.coalesce(strip_blanks("date") == "", F.lit(True))
-        parsed.filter(F.col("event_time").isNull()).select(
-            "id",
-            F.col("date").alias("raw_date"),
-            F.when(missing, F.lit("missing_date")).otherwise(F.lit("bad_date")).alias("reason"),
-        ).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        typed_rows(parsed).write.mode("overwrite").partitionBy("year").parquet(f"{typed_dir}/batch={batch_id}")
+        quarantine_rows(parsed).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
         parsed.unpersist()
 
     return write
