@@ -55,3 +55,19 @@ def test_shards_are_five_sorted_outputs(spark, tmp_path):
         assert artists == sorted(artists, key=lambda a: a.encode("utf-8"))
         total += len(artists)
     assert total == result.count()
+
+
+def test_folds_train_before_they_test(spark):
+    from fieldwork.operators.timeseries import month_index, walk_forward_folds
+
+    months = spark.createDataFrame([(y, m) for y in range(2007, 2018) for m in range(1, 13)], "year int, month int")
+    tagged = walk_forward_folds(months).withColumn("_m", month_index(F.col("year"), F.col("month")))
+    spans = {r.fold: r for r in tagged.groupBy("fold").agg(
+        F.max(F.when(F.col("role") == "train", F.col("_m"))).alias("last_train"),
+        F.min(F.when(F.col("role") == "test", F.col("_m"))).alias("first_test"),
+        F.count_if(F.col("role") == "train").alias("n_train"),
+        F.count_if(F.col("role") == "test").alias("n_test"),
+    ).collect()}
+    assert len(spans) == 15
+    for r in spans.values():
+        assert r.last_train < r.first_test and r.n_train == 6 and r.n_test == 1
