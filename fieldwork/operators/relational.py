@@ -130,6 +130,14 @@ def unordered_pairs(df: DataFrame, key: str, broadcast_limit: int = 20_000, bloc
     left = df.select(*[F.col(c).alias(f"{c}1") for c in cols])
     right = df.select(*[F.col(c).alias(f"{c}2") for c in cols])
     if blocks is None:
+        # The rows are counted and then joined: checkpoint them so the input
+        # behind them (often a large scan and aggregation) runs once.
+        from fieldwork.session import checkpoint_root
+
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
+        left = df.select(*[F.col(c).alias(f"{c}1") for c in cols])
+        right = df.select(*[F.col(c).alias(f"{c}2") for c in cols])
         n = df.count()
         if n <= broadcast_limit:
             return left.join(F.broadcast(right), F.col(f"{key}1") > F.col(f"{key}2"), "inner")

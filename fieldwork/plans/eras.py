@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldwork.operators.relational import top_k
 from fieldwork.operators.stats import annualised_count, pairwise_correlation, period_series, series_pair_corr
 from fieldwork.session import job_folder
 from fieldwork.sources.sinks import write_csv
@@ -161,22 +160,24 @@ ERA_AVERAGE_BY_CODE_SQL = _era_average_sql("iucr")
 def top_changes(per_year: DataFrame, key: str, k: int = 10, before: str = "early", after: str = "late") -> DataFrame:
     """Which keys entered, left or stayed in the top ``k`` between two eras.
 
-    Each era's top ``k`` is a distributed top-k (only ``k`` rows leave each
-    task), so no era's keys are ever gathered into one partition.
+    Both eras are ranked in one pass by a per-era ``row_number`` limited to
+    ``k``; Spark keeps only each task's local top ``k`` per era before the
+    shuffle (a window group limit), so no era's keys are gathered into one
+    partition. The ranks are then folded into one row per key.
     """
-
-    def ranked(era: str) -> DataFrame:
-        top = top_k(per_year.filter(F.col("era") == era), "per_year", k, [key]).select(key, "per_year")
-        w = Window.orderBy(F.col("per_year").desc(), F.col(key))
-        return top.withColumn(f"rank_{era}", F.row_number().over(w).cast("int")).drop("per_year")
-
-    both = ranked(before).join(ranked(after), key, "full_outer")
+    w = Window.partitionBy("era").orderBy(F.col("per_year").desc(), F.col(key))
+    top = per_year.filter(F.col("era").isin(before, after)).withColumn("_rank", F.row_number().over(w))
+    top = top.filter(F.col("_rank") <= k)
+    ranks = top.groupBy(key).agg(
+        F.max(F.when(F.col("era") == before, F.col("_rank"))).cast("int").alias(f"rank_{before}"),
+        F.max(F.when(F.col("era") == after, F.col("_rank"))).cast("int").alias(f"rank_{after}"),
+    )
     status = (
         F.when(F.col(f"rank_{before}").isNotNull() & F.col(f"rank_{after}").isNotNull(), F.lit("stayed"))
         .when(F.col(f"rank_{before}").isNotNull(), F.lit("left"))
         .otherwise(F.lit("entered"))
     )
-    return both.select(key, f"rank_{before}", f"rank_{after}", status.alias("status")).orderBy(key)
+    return ranks.select(key, f"rank_{before}", f"rank_{after}", status.alias("status")).orderBy(key)
 
 
 def era_top_beat_changes(spark: SparkSession, root: str) -> DataFrame:
