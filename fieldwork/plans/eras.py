@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.operators.stats import annualised_count, pairwise_correlation, period_series, series_pair_corr
-from fieldwork.session import job_folder
+from fieldwork.session import job_folder, materialize
 from fieldwork.sources.sinks import write_csv
 from fieldwork.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def annual_counts(incidents: DataFrame, eras=ERAS) -> DataFrame:
 
 def era_annual_counts(spark: SparkSession, root: str) -> DataFrame:
     """Yearly counts per era, also written as one output per era sorted by year."""
-    result = annual_counts(read_table(spark, root, "incidents"))
+    result = materialize(annual_counts(read_table(spark, root, "incidents")))
     write_per_era(result, f"{job_folder(spark, 'era_annual_counts')}/by_era", [F.col("year")])
     return result
 
@@ -131,14 +131,14 @@ def era_average_by(incidents: DataFrame, key: str, eras=ERAS) -> DataFrame:
 
 def era_average_by_beat(spark: SparkSession, root: str) -> DataFrame:
     """Per-year averages by beat, also written as one output per era, busiest first."""
-    result = era_average_by(read_table(spark, root, "incidents"), "beat")
+    result = materialize(era_average_by(read_table(spark, root, "incidents"), "beat"))
     write_per_era(result, f"{job_folder(spark, 'era_average_by_beat')}/by_era", [F.col("per_year").desc(), F.col("beat")])
     return result
 
 
 def era_average_by_code(spark: SparkSession, root: str) -> DataFrame:
     """Per-year averages by offence code, also written as one output per era."""
-    result = era_average_by(read_table(spark, root, "incidents"), "iucr")
+    result = materialize(era_average_by(read_table(spark, root, "incidents"), "iucr"))
     write_per_era(result, f"{job_folder(spark, 'era_average_by_code')}/by_era", [F.col("per_year").desc(), F.col("iucr")])
     return result
 

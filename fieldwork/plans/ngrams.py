@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.operators.relational import match_substrings
 from fieldwork.operators.stats import population_stddev
-from fieldwork.session import job_folder
+from fieldwork.session import job_folder, materialize
 from fieldwork.sources.sinks import write_delimited
 from fieldwork.sources.tables import read_table
 from fieldwork.sources.text import parse_ngrams
@@ -49,7 +49,7 @@ def substring_means(lines: DataFrame, needles: Sequence[str] = NEEDLES) -> DataF
 
 def ngram_substring_mean(spark: SparkSession, root: str) -> DataFrame:
     """Mean volume per (year, needle), also written as ``year,needle,avg_volumes`` lines."""
-    result = substring_means(read_table(spark, root, "ngram_lines"))
+    result = materialize(substring_means(read_table(spark, root, "ngram_lines")))
     write_delimited(result, f"{job_folder(spark, 'ngram_substring_mean')}/means", sep=",")
     return result
 
@@ -60,7 +60,7 @@ def volume_stddev(lines: DataFrame) -> DataFrame:
 
 def ngram_volume_stddev(spark: SparkSession, root: str) -> DataFrame:
     """Population standard deviation of volumes, also written as one text line."""
-    result = volume_stddev(read_table(spark, root, "ngram_lines"))
+    result = materialize(volume_stddev(read_table(spark, root, "ngram_lines")))
     write_delimited(result.select("stddev"), f"{job_folder(spark, 'ngram_volume_stddev')}/stddev")
     return result
 

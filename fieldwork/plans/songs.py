@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions import initial_shard
 from fieldwork.operators.stats import max_by_key
-from fieldwork.session import job_folder
+from fieldwork.session import job_folder, materialize
 from fieldwork.sources.sinks import write_delimited, write_sorted_shards
 from fieldwork.sources.tables import read_table
 from fieldwork.sources.text import parse_songs, song_reason
@@ -48,7 +48,7 @@ def longest_by_artist(lines: DataFrame) -> DataFrame:
 
 def artist_longest_song(spark: SparkSession, root: str) -> DataFrame:
     """Longest song per artist, also written as five shards each sorted by artist."""
-    result = longest_by_artist(read_table(spark, root, "song_lines"))
+    result = materialize(longest_by_artist(read_table(spark, root, "song_lines")))
     write_sorted_shards(result, f"{job_folder(spark, 'artist_longest_song')}/shards", "shard", "artist")
     return result
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -40,3 +40,10 @@ def job_folder(spark: SparkSession, job: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` stored as Parquet below ``root``."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a (small, aggregated) result so that writing it and then
+    returning it to the caller does not run its whole plan twice."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
