@@ -29,6 +29,17 @@ def test_places_each_item_where_the_squares_get_smallest():
     assert bins.tolist() == [0, 1, 0, 1] and offsets.tolist() == [0, 0, 6, 5]
 
 
+def first_fit_decreasing(sizes):
+    room = []
+    for size in sorted(sizes, reverse=True):
+        at = next((i for i, r in enumerate(room) if r >= size), None)
+        if at is None:
+            at = len(room)
+            room.append(1024)
+        room[at] -= size
+    return len(room)
+
+
 @pytest.mark.parametrize("with_ids", [False, True])
 def test_round_trip(spark, with_ids):
     pick = random.Random(2)
@@ -39,10 +50,8 @@ def test_round_trip(spark, with_ids):
     for r in rows:
         by_doc[r["doc_id"]].append(r)
         by_sequence[r["sequence_id"]].append((r["offset"], r["length"]))
-    total = 0
     for i, text in enumerate(texts):
         ids = np.array([*theirs.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
-        total += len(ids)
         at = 0
         for k, r in enumerate(sorted(by_doc[i], key=lambda r: r["piece"])):
             assert (r["piece"], r["start"]) == (k, at)
@@ -57,7 +66,7 @@ def test_round_trip(spark, with_ids):
             assert offset == at
             at += length
         assert at <= 1024
-    assert len(by_sequence) <= 1.03 * total / 1024 + 2
+    assert len(by_sequence) <= first_fit_decreasing([r["length"] for r in rows]) + 1
 
 
 def test_repeated_rows_and_an_empty_table(spark):
