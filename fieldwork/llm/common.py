@@ -38,3 +38,14 @@ def row_key(df: DataFrame) -> list[Column]:
         F.coalesce(df["doc_id"].cast("long"), F.lit(LAST_ID)).alias("__doc"),
         F.xxhash64(text_of(df)).alias("__tag"),
     ]
+
+
+def keyed_texts(docs: DataFrame) -> tuple[DataFrame, bool]:
+    """``doc``, ``tag`` and ``text`` of every row, and whether the ids alone tell documents apart.
+
+    ``tag`` is zero then, which costs nothing in a shuffle; else it is a hash of the text. A missing
+    id sorts after all others.
+    """
+    doc, text = F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST_ID)).alias("doc"), text_of(docs).alias("text")
+    unique = docs.select(doc).groupBy("doc").count().where("count > 1").isEmpty()
+    return docs.select(doc, (F.lit(0).cast("long") if unique else F.xxhash64(text)).alias("tag"), text), unique

@@ -159,8 +159,8 @@ def best_matches(asked: pd.DataFrame, found: pd.DataFrame, k: int) -> list[tuple
     """(query, vector, score) of the best ``k`` for each query, exact and with ties to the smaller id."""
     found = found.sort_values("vec_id")
     # Of equal vectors only the first k + 1 can be among the best k.
-    same = found["embedding"].map(lambda v: v.tobytes())
-    found = found[found.groupby(same).cumcount() <= k]
+    found = found.assign(raw=found["embedding"].map(lambda v: v.tobytes())).drop_duplicates(["vec_id", "raw"])
+    found = found[found.groupby("raw").cumcount() <= k]
     ids, x = found["vec_id"].to_numpy(np.int64), np.stack(found["embedding"])
     asked = asked.drop_duplicates("vec_id")
     out = []

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm.common import LAST_ID, stored, table, text_of
+from fieldwork.llm.common import LAST_ID, keyed_texts, stored, table
 
 LENGTH = 100
 GRAM = 32
@@ -174,11 +174,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     that remain, for every row. Null texts count as empty; shorter texts stay whole. Rows that share an
     id are ordered by a hash of the text, and equal rows are one document.
     """
-    doc = F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST_ID)).alias("doc")
-    text = text_of(docs).alias("text")
-    ids = docs.select(doc)
-    unique = ids.groupBy("doc").count().where("count > 1").isEmpty()
-    rows = docs.select(doc, (F.lit(0).cast("long") if unique else F.xxhash64(text)).alias("tag"), text)
+    rows, unique = keyed_texts(docs)
     spans = repeated_spans(rows if unique else rows.distinct(), length).groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
