@@ -30,8 +30,8 @@ QUERY_BLOCK = 16_384
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` rows with the largest inner product for each row."""
     out = []
-    for a in range(0, len(x), 1024):
-        s = x[a : a + 1024] @ x.T
+    for a in range(0, len(x), 256):
+        s = x[a : a + 256] @ x.T
         s[np.arange(len(s)), np.arange(a, a + len(s))] = -np.inf
         out.append(np.argpartition(-s, min(k, len(x) - 1) - 1, axis=1)[:, :k])
     return np.concatenate(out)
