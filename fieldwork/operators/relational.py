@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -117,38 +118,26 @@ def join_features(df: DataFrame, features: DataFrame, keys: Sequence[str]) -> Da
     return df.join(features, list(keys), "inner")
 
 
-def unordered_pairs(df: DataFrame, key: str, broadcast_limit: int = 20_000, blocks: int | None = None) -> DataFrame:
+def unordered_pairs(df: DataFrame, key: str, blocks: int | None = None) -> DataFrame:
     """Each pair of distinct keys once, the larger key first, with both rows'
     columns suffixed ``1`` and ``2``.
 
-    The key count is checked first: up to ``broadcast_limit`` keys, one side
-    is broadcast to a nested-loop join (its size is bounded by the check).
-    Beyond that, keys are hashed into ``blocks`` and each block pair is an
-    equi-join, so the quadratic work spreads over many tasks instead of one.
+    Keys are hashed into ``blocks`` (by default as many as give one block pair
+    for each of the session's shuffle partitions), and each block pair is an
+    equi-join, so the quadratic work spreads over many tasks.
     """
     cols = df.columns
-    left = df.select(*[F.col(c).alias(f"{c}1") for c in cols])
-    right = df.select(*[F.col(c).alias(f"{c}2") for c in cols])
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if blocks is None:
-        # The rows are counted and then joined: checkpoint them so the input
-        # behind them (often a large scan and aggregation) runs once.
-        from fieldwork.session import checkpoint_root
-
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
-        left = df.select(*[F.col(c).alias(f"{c}1") for c in cols])
-        right = df.select(*[F.col(c).alias(f"{c}2") for c in cols])
-        n = df.count()
-        if n <= broadcast_limit:
-            return left.join(F.broadcast(right), F.col(f"{key}1") > F.col(f"{key}2"), "inner")
-        blocks = max(2, -(-n // broadcast_limit) * 2)
+        blocks = max(2, math.isqrt(tasks))
     # A left row of block i is copied to cells (i, 0..B-1), a right row of
-    # block j to cells (0..B-1, j): every left/right pair meets in exactly
-    # one cell, and each cell is an ordinary shuffled equi-join task.
+    # block j to cells (0..B-1, j): every left/right pair meets in exactly one
+    # cell. The explicit partitioning keeps small cells in tasks of their own.
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    lk = left.withColumns({"_i": F.pmod(F.xxhash64(F.col(f"{key}1")), F.lit(blocks)), "_j": every})
-    rk = right.withColumns({"_j": F.pmod(F.xxhash64(F.col(f"{key}2")), F.lit(blocks)), "_i": every})
-    joined = lk.join(rk, ["_i", "_j"], "inner").filter(F.col(f"{key}1") > F.col(f"{key}2"))
+    left = df.select(*[F.col(c).alias(f"{c}1") for c in cols], F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("_i"), every.alias("_j"))
+    right = df.select(*[F.col(c).alias(f"{c}2") for c in cols], F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("_j"), every.alias("_i"))
+    left, right = (d.repartition(max(tasks, blocks * blocks), "_i", "_j") for d in (left, right))
+    joined = left.join(right.hint("shuffle_hash"), ["_i", "_j"]).filter(F.col(f"{key}1") > F.col(f"{key}2"))
     return joined.select(*[F.col(f"{c}1") for c in cols], *[F.col(f"{c}2") for c in cols])
 
 

@@ -226,19 +226,18 @@ def series_pair_corr(n_periods: int, left: str = "1", right: str = "2") -> tuple
 
 
 def pairwise_correlation(df: DataFrame, key: str, period: str, periods: Sequence[object],
-                         broadcast_limit: int = 20_000, blocks: int | None = None) -> DataFrame:
+                         blocks: int | None = None) -> DataFrame:
     """Pearson r between the per-period count series of every pair of keys.
 
     Output ``{key}1`` (the larger key), ``{key}2`` and ``corr``, strongest
     first. Each key's series and moments are computed once; pairs are formed
-    by ``unordered_pairs`` (broadcast below a checked key count, block-pair
-    equi-joins above it). Constant series and r exactly 1 are left out,
+    by ``unordered_pairs`` in block-pair equi-joins. Constant series and r exactly 1 are left out,
     decided on exact integer moments.
     """
     from fieldwork.operators.relational import unordered_pairs
 
     series = period_series(df, key, period, periods)
-    pairs = unordered_pairs(series, key, broadcast_limit=broadcast_limit, blocks=blocks)
+    pairs = unordered_pairs(series, key, blocks)
     r, drop = series_pair_corr(len(list(periods)))
     return (
         pairs.select(F.col(f"{key}1"), F.col(f"{key}2"), r.alias("corr"), drop.alias("_drop"))

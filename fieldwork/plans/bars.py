@@ -67,6 +67,36 @@ FROM (SELECT *, trunc(profit)::INT AS p FROM trade_bars) GROUP BY ALL
 """
 
 
+def own_group_stats(bars: DataFrame) -> DataFrame:
+    """Each bar beside the profit statistics of its own (trade, group), itself included.
+
+    A trade has a bounded number of bars, so its window stays small.
+    """
+    own = Window.partitionBy("trade_id", "bar_group")
+    return clean_bars(bars).select(
+        "trade_id",
+        "bar_num",
+        "bar_group",
+        "profit",
+        F.min("profit").over(own).cast("int").alias("profit_min"),
+        F.max("profit").over(own).cast("int").alias("profit_max"),
+        F.avg("profit").over(own).cast("double").alias("profit_avg"),
+        F.sum("profit").over(own).cast("long").alias("profit_sum"),
+    )
+
+
+def bar_own_group_stats(spark: SparkSession, root: str) -> DataFrame:
+    return own_group_stats(read_table(spark, root, "trade_bars"))
+
+
+BAR_OWN_GROUP_STATS_SQL = """
+SELECT trade_id, bar_num, ceil(bar_num / 10)::INT AS bar_group, p AS profit, min(p) OVER w AS profit_min,
+  max(p) OVER w AS profit_max, (avg(p) OVER w)::DOUBLE AS profit_avg, (sum(p) OVER w)::BIGINT AS profit_sum
+FROM (SELECT *, trunc(profit)::INT AS p FROM trade_bars)
+WINDOW w AS (PARTITION BY trade_id, ceil(bar_num / 10)::INT)
+"""
+
+
 def features(bars: DataFrame) -> DataFrame:
     """Each bar with its signals and the previous group's profit statistics.
 
@@ -220,10 +250,10 @@ def backtest(bars: DataFrame, seed: int = 42, parallelism: int = 4) -> DataFrame
     return with_summary(per_fold)
 
 
-def profit_backtest(spark: SparkSession, root: str) -> DataFrame:
+def profit_backtest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Backtest report, also appended space-separated with a header."""
     report = backtest(read_table(spark, root, "trade_bars"))
-    append_report(report, f"{job_folder(spark, 'profit_backtest')}/report", sep=" ")
+    append_report(report, f"{out_dir or job_folder(spark, 'profit_backtest')}/report", sep=" ")
     return report
 
 

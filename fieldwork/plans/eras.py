@@ -210,11 +210,10 @@ ERA_TOP_CODE_CHANGES_SQL = _top_changes_sql("iucr")
 def describe_codes(changes: DataFrame, codes: DataFrame) -> DataFrame:
     """Top-code changes with the lookup's category and description.
 
-    The offence-code lookup is a fixed list of about a hundred codes, so it
-    is broadcast; codes missing from it keep NULL descriptions.
+    Codes missing from the lookup keep NULL descriptions.
     """
     lookup = codes.dropDuplicates(["iucr"]).select("iucr", "primary_type", "description")
-    return changes.join(F.broadcast(lookup), "iucr", "left").select(
+    return changes.join(lookup, "iucr", "left").select(
         "iucr", "primary_type", "description", "rank_early", "rank_late", "status"
     ).orderBy(F.coalesce("rank_late", "rank_early"), "iucr")
 
@@ -240,21 +239,22 @@ def yearly_series(incidents: DataFrame, years: Sequence[int] = CORRELATION_YEARS
 
 
 def beat_correlations(incidents: DataFrame, years: Sequence[int] = CORRELATION_YEARS,
-                      broadcast_limit: int = 20_000, blocks: int | None = None) -> DataFrame:
+                      blocks: int | None = None) -> DataFrame:
     """Pearson r of yearly counts for every unordered pair of beats, by r descending.
 
     Pairs with a constant series or with r exactly 1 are left out, decided on
     exact integer moments.
     """
-    return pairwise_correlation(incidents, "beat", "year", years, broadcast_limit, blocks)
+    return pairwise_correlation(incidents, "beat", "year", years, blocks)
 
 
-def correlated_beats(spark: SparkSession, root: str) -> DataFrame:
+def correlated_beats(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """All beat pairs by correlation, also written as CSV with a header."""
     result = beat_correlations(read_table(spark, root, "incidents"))
-    path = f"{job_folder(spark, 'correlated_beats')}/pairs"
+    path = f"{out_dir or job_folder(spark, 'correlated_beats')}/pairs"
     write_csv(result, path)
-    return spark.read.option("header", True).schema("beat1 string, beat2 string, corr double").csv(path)
+    written = spark.read.option("header", True).schema("beat1 string, beat2 string, corr double").csv(path)
+    return written.orderBy(F.col("corr").desc(), "beat1", "beat2")
 
 
 def adjacent_correlations(incidents: DataFrame, adjacency: DataFrame,

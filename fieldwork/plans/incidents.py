@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldwork.functions import (
     day_of_week,
@@ -25,7 +26,8 @@ from fieldwork.functions import (
 )
 from fieldwork.operators.relational import top_k
 from fieldwork.operators.stats import distinct_profile, mean_of_counts, missing_profile
-from fieldwork.session import checkpoint_root, job_folder, table_path
+from fieldwork.session import job_folder
+from fieldwork.sources.sinks import read_written, version_path, versions
 from fieldwork.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_table
 
 # Columns of the typed incident table, in output order.
@@ -35,6 +37,12 @@ TYPED_COLUMNS = [
     "fbi_code", "x_coordinate", "y_coordinate", "year", "updated_on", "latitude", "longitude",
 ]
 
+_TYPES = {f.name: f.dataType for f in INCIDENT_SCHEMA.fields} | {
+    "event_time": T.TimestampNTZType(), "arrest": T.BooleanType(), "domestic": T.BooleanType(),
+}
+TYPED_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in TYPED_COLUMNS])
+QUARANTINE_SCHEMA = "id long, raw_date string, reason string"
+
 # DuckDB expression for a usable event time, shared by the reference SQL below.
 USABLE_TIME_SQL = "try_strptime(date, '%m/%d/%Y %I:%M:%S %p')"
 
@@ -45,8 +53,12 @@ def bool_text(c: str) -> Column:
 
 
 def with_event_time(incidents: DataFrame) -> DataFrame:
-    """Add ``event_time``: the parsed wall-clock time, NULL when unusable."""
-    return incidents.withColumn("event_time", parse_time("date"))
+    """Add ``event_time``: the parsed wall-clock time, NULL when unusable.
+
+    The one-element ``explode`` keeps the optimizer from copying the parse
+    into every filter and expression that reads the column.
+    """
+    return incidents.select("*", F.explode(F.array(parse_time("date"))).alias("event_time"))
 
 
 def usable_incidents(incidents: DataFrame) -> DataFrame:
@@ -87,30 +99,38 @@ def quarantined_incidents(incidents: DataFrame) -> DataFrame:
     return quarantine_rows(with_event_time(incidents.dropDuplicates()))
 
 
+def write_quarantine(incidents: DataFrame, path: str) -> None:
+    """Write the distinct rows with an unusable date; a rerun replaces them."""
+    quarantined_incidents(incidents).write.mode("overwrite").parquet(path)
+
+
 def write_incident_tables(incidents: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the typed table (partitioned by year) and the quarantine beside it.
 
-    The raw rows are de-duplicated and parsed once, checkpointed through the
-    shared checkpoint folder, and both outputs are cut from that. Writes
-    overwrite, so a rerun after a stop replaces the outputs.
+    Copies of a row share its date, so rows are split by usable date first and
+    each side is de-duplicated by itself. Writes overwrite, so a rerun after a
+    stop replaces the outputs.
     """
-    checkpoint_root(incidents.sparkSession)
-    parsed = with_event_time(incidents.dropDuplicates()).checkpoint(eager=True)
     typed_path, quarantine_path = f"{out_dir}/incidents_typed", f"{out_dir}/incidents_quarantine"
-    typed_rows(parsed).write.mode("overwrite").partitionBy("year").parquet(typed_path)
-    quarantine_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
+    typed = typed_rows(with_event_time(incidents)).dropDuplicates()
+    # Tasks of even size that hold few years each, so that years get few files.
+    even = incidents.sparkSession.sql("SELECT /*+ REBALANCE(year) */ * FROM {typed}", typed=typed)
+    even.write.mode("overwrite").partitionBy("year").parquet(typed_path)
+    write_quarantine(incidents, quarantine_path)
     return typed_path, quarantine_path
 
 
-def load_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """Load the raw extract into the typed table and return the written table."""
-    typed_path, _ = write_incident_tables(read_table(spark, root, "incidents"), job_folder(spark, "load_incidents"))
-    return spark.read.parquet(typed_path).select(*TYPED_COLUMNS)
+def load_incidents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw extract into the typed table below ``out_dir`` and return the written table."""
+    typed_path, _ = write_incident_tables(read_table(spark, root, "incidents"), out_dir or job_folder(spark, "load_incidents"))
+    return read_written(spark, typed_path, TYPED_SCHEMA).select(*TYPED_COLUMNS)
 
 
-def quarantine_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """Rows set aside by the load, with the reason."""
-    return quarantined_incidents(read_table(spark, root, "incidents"))
+def quarantine_incidents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rows that the load sets aside, with the reason, and return them."""
+    path = f"{out_dir or job_folder(spark, 'quarantine_incidents')}/incidents_quarantine"
+    write_quarantine(read_table(spark, root, "incidents"), path)
+    return read_written(spark, path, QUARANTINE_SCHEMA)
 
 
 TYPED_INCIDENTS_SQL = f"""
@@ -147,56 +167,30 @@ def merge_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
     return both.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*INCIDENT_COLUMNS)
 
 
-def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the committed snapshot of a table folder, or None when empty."""
-    try:
-        row = spark.read.text(f"{table_dir}/_current").first()
-    except Exception:
-        return None
-    if not row:
-        return None
-    return row.value if row.value.startswith("/") or "://" in row.value else f"{table_dir}/{row.value}"
+def merge_into(base: DataFrame, updates: DataFrame, table_dir: str, number: int | None = None) -> DataFrame:
+    """Merge ``updates`` into the newest version of the table in ``table_dir`` and write the next version.
 
-
-def commit_snapshot(spark: SparkSession, table_dir: str, df: DataFrame) -> str:
-    """Write ``df`` as a new snapshot of ``table_dir`` and then point ``_current`` at it.
-
-    A stop before the pointer moves leaves the old snapshot current, so a
-    rerun neither loses nor doubles rows.
+    As long as the table has none, ``base`` is merged into. A version counts
+    once it is written completely, and earlier ones stay until then: a run that
+    stops half-way changes nothing. With ``number`` given, a repeated run
+    replaces that version, starting again from the one before.
     """
-    name = f"snapshot-{spark.sparkContext.applicationId}-{_next_serial(spark, table_dir)}"
-    df.write.mode("overwrite").parquet(f"{table_dir}/{name}")
-    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(f"{table_dir}/_current")
-    return f"{table_dir}/{name}"
-
-
-def _next_serial(spark: SparkSession, table_dir: str) -> int:
-    cur = current_snapshot(spark, table_dir)
-    if cur is None:
-        return 1
-    tail = cur.rsplit("-", 1)[-1]
-    return int(tail) + 1 if tail.isdigit() else 1
-
-
-def apply_updates(spark: SparkSession, table_dir: str, updates: DataFrame) -> str:
-    """Merge ``updates`` into the current snapshot and commit the result in its place."""
-    cur = current_snapshot(spark, table_dir)
-    base = spark.read.schema(INCIDENT_SCHEMA).parquet(cur)
-    return commit_snapshot(spark, table_dir, merge_updates(base, updates))
-
-
-def point_to(spark: SparkSession, table_dir: str, path: str) -> None:
-    """Make an existing Parquet folder or file the current snapshot, without copying it."""
-    spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("overwrite").text(f"{table_dir}/_current")
-
-
-def merge_incident_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the newer extract into the incident table; the merged table
-    becomes the current snapshot in place of the base."""
-    table_dir = job_folder(spark, "incident_table")
-    point_to(spark, table_dir, table_path(root, "incidents"))
-    path = apply_updates(spark, table_dir, read_table(spark, root, "incident_updates"))
-    return spark.read.parquet(path).select(*INCIDENT_COLUMNS)
+    spark = base.sparkSession
+    done = [v for v in versions(spark, table_dir) if number is None or v < number]
+    if done:
+        base = spark.read.schema(INCIDENT_SCHEMA).parquet(version_path(table_dir, done[-1]))
+    path = version_path(table_dir, number if number is not None else done[-1] + 1 if done else 0)
+    merge_updates(base, updates).write.mode("overwrite").parquet(path)
+    return spark.read.schema(INCIDENT_SCHEMA).parquet(path)
+
+
+def merge_incident_updates(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert the newer extract into the incident table, which ``table_dir`` keeps from run to run."""
+    return merge_into(
+        read_table(spark, root, "incidents"),
+        read_table(spark, root, "incident_updates"),
+        table_dir or job_folder(spark, "incident_table"),
+    )
 
 
 MERGED_INCIDENTS_SQL = """

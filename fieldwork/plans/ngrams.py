@@ -23,9 +23,12 @@ from fieldwork.sources.text import parse_ngrams
 NEEDLES = ("nu", "chi", "haw")
 
 
-def parse_ngram_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rows of well-shaped lines with a numeric volume count."""
-    return parse_ngrams(read_table(spark, root, "ngram_lines"))
+def parse_ngram_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of well-shaped lines with a numeric volume count; rejected lines are written with the reason."""
+    lines = read_table(spark, root, "ngram_lines")
+    rejected = parse_ngrams(lines, keep_rejected=True).filter(F.col("reason").isin("bad_shape", "bad_volumes"))
+    rejected.select("line", "reason").write.mode("overwrite").parquet(f"{out_dir or job_folder(spark, 'parse_ngram_lines')}/rejected")
+    return parse_ngrams(lines)
 
 
 def line_reasons(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ category indexing, a reproducible split and survival classifiers."""
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -173,6 +174,26 @@ def survival_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
     return survival_accuracy(read_table(spark, root, "passengers"), forest_classifier(seed=42))
 
 
+def survival_probabilities(passengers: DataFrame, seed: int = 42) -> DataFrame:
+    """Each passenger's outcome beside the probability of survival under both models."""
+    logistic, rows = fit_survival(passengers, logistic_classifier(), seed)
+    forest = fit_pipeline(rows.filter(F.col("role") == "train"), CATEGORICAL, ["age_filled"], forest_classifier(seed=seed))
+    for name, model in (("logistic", logistic), ("forest", forest)):
+        scored = model.transform(rows).withColumn(f"{name}_probability", vector_to_array("probability")[1])
+        rows = scored.select(*rows.columns, f"{name}_probability")
+    return rows.select(
+        "PassengerId",
+        F.col("role").alias("split"),
+        "Survived",
+        *[c for n in ("logistic", "forest") for c in (
+            F.col(f"{n}_probability"), (F.col(f"{n}_probability") > 0.5).cast("int").alias(f"{n}_prediction"))],
+    )
+
+
+def passenger_survival_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    return survival_probabilities(read_table(spark, root, "passengers"))
+
+
 def survival_forest_importances(spark: SparkSession, root: str) -> DataFrame:
     """Importance of each encoded input of the survival forest; the fitted
     pipeline is saved beside the result."""

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldwork.sources.text import lines_of
 
@@ -56,3 +58,33 @@ def write_sorted_shards(df: DataFrame, path: str, shard: str, key: str, fmt: str
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Parquet table partitioned by ``by``; reruns replace the whole table."""
     df.write.mode("overwrite").partitionBy(*by).parquet(path)
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table that a job writes, empty as long as nothing has been written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def versions(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the completely written versions below ``folder``, oldest first."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    done = [f.getPath() for f in files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, "version=*/_SUCCESS"))]
+    return sorted(int(f.getParent().getName().removeprefix("version=")) for f in done)
+
+
+def version_path(folder: str, number: int) -> str:
+    return f"{folder}/version={number}"
+
+
+def remove_version(spark: SparkSession, folder: str, number: int) -> None:
+    """Delete a version; for callers that wrote it themselves in the same run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(version_path(folder, number))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -92,6 +92,13 @@ PASSENGER_SCHEMA = T.StructType(
     ]
 )
 
+# Options for writing and reading CSV that gives back every value as it was.
+PUBLISHED_CSV = {
+    "escape": '"', "quoteAll": True, "multiLine": True, "nullValue": "\\N", "emptyValue": "", "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxCharsPerColumn": -1, "mode": "FAILFAST",
+}
+
 SCHEMAS = {
     "incidents": INCIDENT_SCHEMA,
     "incident_updates": INCIDENT_SCHEMA,
@@ -123,6 +130,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+def read_published_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    r"""Headered CSV without changing a value.
+
+    Every value is quoted and a quote inside one is doubled, so separators, backslashes, blanks and
+    line breaks belong to the value. ``\N`` stands for NULL, which keeps empty text apart from it.
+    Times without a zone are read to the microsecond.
+    """
+    return read_csv(spark, path, schema, **PUBLISHED_CSV)
+
+
 def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
     """Headered CSV with inferred column types (costs an extra pass over the file)."""
     return spark.read.option("header", True).option("inferSchema", True).options(**options).csv(path)

@@ -40,14 +40,15 @@ def parse_ngrams(lines: DataFrame, line: str = "line", keep_rejected: bool = Fal
     Four tokens make a unigram and five a bigram; the last three tokens are
     year, match count and volume count. ``shape_ok`` and ``volumes`` decide
     whether a line is usable; with ``keep_rejected`` the rejected lines stay
-    in the output with a ``reason``.
+    in the output with a ``reason`` and the raw ``line``.
     """
     # The one-element explode computes the split once per line: without it
     # the optimizer inlines the split into every filter and projection that
     # reads a token.
-    df = lines.select(F.explode(F.array(ngram_tokens(F.col(line)))).alias("_tok"))
+    df = lines.select(F.col(line).alias("line"), F.explode(F.array(ngram_tokens(F.col(line)))).alias("_tok"))
     n = F.size("_tok")
     df = df.select(
+        "line",
         F.when(n == 4, F.slice("_tok", 1, 1)).when(n == 5, F.slice("_tok", 1, 2)).alias("words"),
         parse_int(F.get("_tok", n - 3)).alias("year"),
         parse_double(F.get("_tok", n - 1)).alias("volumes"),

@@ -12,22 +12,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldwork.session import table_path
+from fieldwork.sources.sinks import read_written
+from fieldwork.sources.tables import SCHEMAS
 
-def stream_files(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None,
-                 max_files: int | None = None) -> DataFrame:
-    """Parquet files arriving below ``path`` as a stream, with a declared schema.
 
-    ``glob`` selects files by name (e.g. one table in a shared folder);
+def stream_files(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """Parquet files arriving at ``path`` as a stream, with a declared schema.
+
     ``max_files`` bounds each micro-batch.
     """
     reader = spark.readStream.schema(schema)
-    if glob is not None:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
 
 
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Rows of table ``name`` below ``root`` as a stream, whether it is stored as a file or as a folder of files."""
+    folder, _, file = table_path(root, name).rpartition("/")
+    # A stream reads folders only, unless the path is a pattern.
+    return stream_files(spark, f"{folder}/[{file[0]}]{file[1:]}", SCHEMAS[name], max_files)
+
+
 def changelog_writer(out_dir: str):
     """``foreachBatch`` function appending each batch's updated rows under
     ``batch=<id>``; a replayed batch overwrites its own folder."""
@@ -40,10 +47,7 @@ def changelog_writer(out_dir: str):
 
 def latest_rows(spark: SparkSession, out_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Current table from a changelog: the row of the latest batch per key."""
-    try:
-        changes = spark.read.parquet(out_dir)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    changes = read_written(spark, out_dir, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return (
         changes.withColumn("_rank", F.row_number().over(w))

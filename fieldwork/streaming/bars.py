@@ -14,8 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fieldwork.plans.bars import clean_bars
 from fieldwork.session import job_folder
-from fieldwork.sources.tables import TRADE_BAR_SCHEMA
-from fieldwork.streaming import changelog_writer, latest_rows, run_until_caught_up, stream_files
+from fieldwork.streaming import changelog_writer, latest_rows, run_until_caught_up, stream_table
 
 GROUP_STATS_SCHEMA = T.StructType(
     [
@@ -49,7 +48,7 @@ def bar_group_stats_writer(bars: DataFrame, out_dir: str) -> DataStreamWriter:
     return group_stats_stream(bars).writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
 
 
-def stream_bar_group_stats(spark: SparkSession, root: str) -> DataFrame:
-    folder = job_folder(spark, "stream_bar_group_stats")
-    bars = stream_files(spark, root, TRADE_BAR_SCHEMA, glob="trade_bars.parquet")
+def stream_bar_group_stats(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folder = folder or job_folder(spark, "stream_bar_group_stats")
+    bars = stream_table(spark, root, "trade_bars")
     return run_bar_group_stats(spark, bars, f"{folder}/stats", f"{folder}/checkpoint")

@@ -17,17 +17,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from fieldwork.functions import hour_of_day
 from fieldwork.plans.incidents import (
     TYPED_COLUMNS,
-    apply_updates,
-    commit_snapshot,
-    current_snapshot,
+    QUARANTINE_SCHEMA,
+    TYPED_SCHEMA,
+    merge_into,
     quarantine_rows,
     typed_rows,
     with_event_time,
 )
 from fieldwork.plans.weekly import weekly_counts
 from fieldwork.session import job_folder
+from fieldwork.sources.sinks import read_written, remove_version, version_path, versions
 from fieldwork.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_table
-from fieldwork.streaming import changelog_writer, latest_rows, run_until_caught_up, stream_files
+from fieldwork.streaming import changelog_writer, latest_rows, run_until_caught_up, stream_table
 
 HOUR_COUNTS_SCHEMA = T.StructType([T.StructField("hour", T.StringType()), T.StructField("n", T.LongType())])
 WEEK_COUNTS_SCHEMA = T.StructType(
@@ -40,11 +41,6 @@ WEEK_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def incident_stream(spark: SparkSession, root: str, name: str = "incidents", max_files: int | None = None) -> DataFrame:
-    """Rows of table ``name`` stored below ``root``, read as a stream."""
-    return stream_files(spark, root, INCIDENT_SCHEMA, glob=f"{name}.parquet", max_files=max_files)
-
-
 # --- continuous load --------------------------------------------------------------
 
 
@@ -82,14 +78,15 @@ def load_stream_writer(rows: DataFrame, out_dir: str) -> DataStreamWriter:
 
 
 def read_loaded(spark: SparkSession, typed_dir: str, quarantine_dir: str) -> tuple[DataFrame, DataFrame]:
-    typed = spark.read.parquet(typed_dir).select(*TYPED_COLUMNS)
-    quarantine = spark.read.parquet(quarantine_dir).select("id", "raw_date", "reason")
+    typed = read_written(spark, typed_dir, TYPED_SCHEMA).select(*TYPED_COLUMNS)
+    quarantine = read_written(spark, quarantine_dir, QUARANTINE_SCHEMA).select("id", "raw_date", "reason")
     return typed, quarantine
 
 
-def stream_load_incidents(spark: SparkSession, root: str) -> DataFrame:
-    base = job_folder(spark, "stream_load_incidents")
-    typed, _ = run_load(spark, incident_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
+def stream_load_incidents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Load what has arrived; a run with the same ``folder`` resumes where the last one stopped."""
+    folder = folder or job_folder(spark, "stream_load_incidents")
+    typed, _ = run_load(spark, stream_table(spark, root, "incidents"), f"{folder}/out", f"{folder}/checkpoint")
     return typed
 
 
@@ -99,32 +96,37 @@ def stream_load_incidents(spark: SparkSession, root: str) -> DataFrame:
 def run_upsert(spark: SparkSession, base: DataFrame, updates: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
     """Apply a stream of updated incident rows to a managed incident table.
 
-    The table starts as ``base``. Each micro-batch is merged into the
-    current snapshot (greatest ``updated_on`` wins, updates win ties) and
-    committed as the new snapshot. Merging is idempotent, so a batch
-    replayed after a restart changes nothing.
+    The table starts as ``base``. Each micro-batch is merged into the newest
+    version below its own number (greatest ``updated_on`` wins, updates win
+    ties) and written as the version with that number. A batch replayed after a
+    restart therefore starts from the same rows again.
     """
     run_until_caught_up(upsert_stream_writer(spark, base, updates, table_dir), checkpoint)
-    return spark.read.parquet(current_snapshot(spark, table_dir)).select(*INCIDENT_COLUMNS)
+    done = versions(spark, table_dir)
+    if not done:
+        return base.select(*INCIDENT_COLUMNS)
+    return spark.read.schema(INCIDENT_SCHEMA).parquet(version_path(table_dir, done[-1]))
 
 
 def upsert_stream_writer(spark: SparkSession, base: DataFrame, updates: DataFrame, table_dir: str) -> DataStreamWriter:
-    """The continuous upsert as a stream writer; seeds the table from ``base`` once."""
-    if current_snapshot(spark, table_dir) is None:
-        commit_snapshot(spark, table_dir, base.select(*INCIDENT_COLUMNS))
+    """The continuous upsert as a stream writer. Of the versions that it writes, the last two stay."""
+    written: list[int] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_updates(spark, table_dir, batch)
+        merge_into(base, batch, table_dir, batch_id)
+        written.append(batch_id)
+        while len(written) > 2:
+            remove_version(spark, table_dir, written.pop(0))
 
     return updates.writeStream.foreachBatch(apply)
 
 
-def stream_incident_upsert(spark: SparkSession, root: str) -> DataFrame:
-    folder = job_folder(spark, "stream_incident_upsert")
+def stream_incident_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folder = folder or job_folder(spark, "stream_incident_upsert")
     return run_upsert(
         spark,
         read_table(spark, root, "incidents"),
-        incident_stream(spark, root, "incident_updates"),
+        stream_table(spark, root, "incident_updates"),
         f"{folder}/table",
         f"{folder}/checkpoint",
     )
@@ -150,9 +152,9 @@ def arrests_by_hour_writer(rows: DataFrame, out_dir: str) -> DataStreamWriter:
     return hour_counts(rows).writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
 
 
-def stream_arrests_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    folder = job_folder(spark, "stream_arrests_by_hour")
-    return run_arrests_by_hour(spark, incident_stream(spark, root), f"{folder}/counts", f"{folder}/checkpoint")
+def stream_arrests_by_hour(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folder = folder or job_folder(spark, "stream_arrests_by_hour")
+    return run_arrests_by_hour(spark, stream_table(spark, root, "incidents"), f"{folder}/counts", f"{folder}/checkpoint")
 
 
 def run_weekly_counts(spark: SparkSession, rows: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
@@ -166,7 +168,7 @@ def weekly_counts_writer(rows: DataFrame, out_dir: str) -> DataStreamWriter:
     return weekly_counts(rows).writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
 
 
-def stream_weekly_beat_counts(spark: SparkSession, root: str) -> DataFrame:
-    folder = job_folder(spark, "stream_weekly_beat_counts")
-    rows = incident_stream(spark, root, "incidents").unionByName(incident_stream(spark, root, "incident_updates"))
+def stream_weekly_beat_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folder = folder or job_folder(spark, "stream_weekly_beat_counts")
+    rows = stream_table(spark, root, "incidents").unionByName(stream_table(spark, root, "incident_updates"))
     return run_weekly_counts(spark, rows, f"{folder}/counts", f"{folder}/checkpoint")

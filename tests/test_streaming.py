@@ -1,7 +1,10 @@
 """Streams fed in several batches, stopped and resumed, equal the batch jobs."""
 
+import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fieldwork.plans import bars, incidents, weekly
@@ -70,8 +73,53 @@ def test_upsert_stream_equals_merge_and_replay_is_noop(spark):
     got = incident_streams.run_upsert(spark, base, stream, f"{out}/table", f"{out}/ckpt")
     expected = incidents.merge_updates(base, updates)
     assert rows_of(got.toPandas()) == rows_of(expected.toPandas())
-    again = incidents.apply_updates(spark, f"{out}/table", updates)
-    assert rows_of(spark.read.parquet(again).toPandas()) == rows_of(expected.toPandas())
+    again = incidents.merge_into(base, updates, f"{out}/table")
+    assert rows_of(again.toPandas()) == rows_of(expected.toPandas())
+
+
+def test_upsert_stopped_while_a_version_is_written(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    base, updates = read_table(spark, root, "incidents"), read_table(spark, root, "incident_updates")
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    write_parts(updates, src, 0, 5)
+    stream = stream_files(spark, f"{src}/*", INCIDENT_SCHEMA, max_files=2)
+    merge = incident_streams.merge_into
+
+    def stop_half_way(base, batch, table_dir, number):
+        if number == 1:
+            merge(base, batch.limit(3), table_dir, number)
+            os.remove(f"{table_dir}/version={number}/_SUCCESS")
+            raise RuntimeError("stopped")
+        return merge(base, batch, table_dir, number)
+
+    monkeypatch.setattr(incident_streams, "merge_into", stop_half_way)
+    with pytest.raises(StreamingQueryException):
+        incident_streams.run_upsert(spark, base, stream, f"{out}/table", f"{out}/ckpt")
+    monkeypatch.undo()
+    got = incident_streams.run_upsert(spark, base, stream, f"{out}/table", f"{out}/ckpt")
+    assert rows_of(got.toPandas()) == rows_of(incidents.merge_updates(base, updates).toPandas())
+
+
+@pytest.mark.parametrize("stored_as", ["file", "folder"])
+def test_stream_jobs_read_tables_stored_either_way_and_resume(spark, stored_as):
+    root = data_dir("sf0.001")
+    if stored_as == "folder":
+        folder = tempfile.mkdtemp(prefix="tables-")
+        for name in ("incidents", "incident_updates", "trade_bars"):
+            read_table(spark, root, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+        root = folder
+    pairs = [
+        (incident_streams.stream_load_incidents, incidents.load_incidents),
+        (incident_streams.stream_incident_upsert, incidents.merge_incident_updates),
+        (incident_streams.stream_arrests_by_hour, incidents.arrests_by_hour),
+        (incident_streams.stream_weekly_beat_counts, weekly.weekly_beat_counts),
+        (bar_streams.stream_bar_group_stats, bars.bar_group_stats),
+    ]
+    for stream, batch in pairs:
+        out = tempfile.mkdtemp(prefix="out-")
+        expected = rows_of(batch(spark, root).toPandas())
+        assert expected and rows_of(stream(spark, root, out).toPandas()) == expected
+        assert rows_of(stream(spark, root, out).toPandas()) == expected
 
 
 def test_bar_stats_stream_equals_batch(spark):
