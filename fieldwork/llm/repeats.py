@@ -7,7 +7,9 @@ task refines its own suffixes, and equal strings get equal identifiers everywher
 
 Not every suffix is sent around. Of the grams in a string the one with the smallest identifier is its
 anchor, so equal strings have equal anchors at equal places; only anchors whose gram occurs again
-are refined further.
+are refined further. An anchor stands for a run of strings. Runs that are alike in all their bytes are
+settled together; of the others, those that share their common core are cut into shorter runs, and
+these into single strings.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm.common import LAST_ID, keyed_texts, stored, table
+from fieldwork.llm.common import LAST_ID, free_shuffles, keyed_texts, stored, table
 
 LENGTH = 100
 GRAM = 32
@@ -27,7 +29,8 @@ FILTER_BITS = 27
 CHUNK = 1 << 17
 START = np.random.default_rng(11).integers(0, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-ANCHORS = "gram long, context long, doc long, tag long, start int, windows int"
+BLOCK = 8
+RUNS = "core long, context long, doc long, tag long, start int, windows int, at int"
 
 
 def refine(near: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -52,11 +55,12 @@ def buckets(raw: np.ndarray, length: int, gram: int = GRAM) -> tuple[np.ndarray,
     return grams, ids if q == length else refine(ids[: len(raw) - length + 1], ids[length - q :])
 
 
-def anchors(texts: list[bytes], length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
+def anchors(texts: list[bytes], length: int = LENGTH, gram: int = GRAM) -> dict[str, np.ndarray]:
     """The anchors of all strings of ``length`` bytes in ``texts``.
 
-    For each: the identifiers of its gram and of all bytes that its strings cover, the text, and the
-    first of its strings and their number. Equal covered bytes mean equal strings.
+    For each: the identifiers of its gram (``core``) and of all bytes that its strings can cover
+    (``context``), its ``text`` and place there (``at``), the first of its strings (``start``) and their
+    number (``windows``). Equal contexts mean equal strings.
     """
     sizes = np.array([len(t) for t in texts])
     raw = np.frombuffer(b"".join(texts), np.uint8)
@@ -80,7 +84,7 @@ def anchors(texts: list[bytes], length: int = LENGTH, gram: int = GRAM) -> tuple
     left, right = np.maximum(begin, at - span + 1), np.minimum(end, at + length)
     shape = ((at - left) * (2 * length) + right - at).astype(np.uint64)
     context = refine(refine(full[left], full[right - length]), shape)
-    return grams[at].view(np.int64), context.view(np.int64), text, starts - begin, count
+    return {"core": grams[at].view(np.int64), "context": context.view(np.int64), "text": text, "start": starts - begin, "windows": count, "at": at - begin}
 
 
 def _chunks(texts: list[bytes], length: int) -> Iterator[list[int]]:
@@ -101,69 +105,119 @@ def _encoded(batch: pd.DataFrame) -> list[bytes]:
     return [t.encode("utf-8", "surrogatepass") for t in batch["text"]]
 
 
-def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
+def first_of_each(found: dict[str, np.ndarray], length: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """Rows whose core and context are new to their text, and merged (text, start, windows) of all others."""
+    order = np.lexsort((found["start"], found["context"], found["core"], found["text"]))
+    alike = np.ones(max(0, len(order) - 1), bool)
+    for name in ("context", "core", "text"):
+        alike &= np.diff(found[name][order]) == 0
+    first, later = order[np.concatenate([[True], ~alike])[: len(order)]], order[1:][alike]
+    spans: list[tuple[int, int, int]] = []
+    for text, start, windows in sorted(zip(*(found[n][later].tolist() for n in ("text", "start", "windows")), strict=True)):
+        if spans and spans[-1][0] == text and start <= spans[-1][1] + spans[-1][2] - 1 + length:
+            spans[-1] = (text, spans[-1][1], max(spans[-1][2], start + windows - spans[-1][1]))
+        else:
+            spans.append((text, start, windows))
+    return first, spans
+
+
+def _rows(found: dict[str, np.ndarray], doc: np.ndarray, tag: np.ndarray, length: int) -> pd.DataFrame:
+    """Runs as rows; those that repeat a run of their own text have no core, as they are settled."""
+    first, spans = first_of_each(found, length)
+    new = pd.DataFrame({k: v[first] for k, v in found.items()})
+    old = pd.DataFrame(spans, columns=["text", "start", "windows"]).assign(at=0)
+    out = pd.concat([new.astype({"core": "Int64", "context": "Int64"}), old]) if len(old) else new
+    own = out["text"].to_numpy(np.int64)
+    return out.assign(doc=doc[own], tag=tag[own])[[c.split()[0] for c in RUNS.split(", ")]]
+
+
+def blocks(full: np.ndarray, half: np.ndarray, runs: list, length: int, size: int) -> dict[str, np.ndarray]:
+    """Cut runs of strings of one text into blocks of ``size``, at fixed distances from their anchors.
+
+    ``full`` and ``half`` are the identifiers of strings of ``length`` and of 64 bytes. Equal strings lie
+    in equal blocks; at the ends of a text a block may have fewer strings.
+    """
+    start, windows, at = (np.array([r[k] for r in runs], np.int64) for k in ("start", "windows", "at"))
+    each = np.repeat(np.arange(len(start)), windows)
+    place = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(windows) - windows, windows)
+    low = np.unique(at[each] - (at[each] - place) // size * size - size + 1, return_index=True)
+    low, at = low[0], at[each[low[1]]]
+    high = low + size - 1
+    first, last = np.maximum(low, 0), np.minimum(high, len(full) - 1)
+    core = refine(half[high], half[low + length - 64])  # all strings of the block share these bytes
+    context = refine(refine(full[first], full[last]), ((first - low) * size + high - last).astype(np.uint64))
+    return {"core": core.view(np.int64), "context": context.view(np.int64), "text": np.zeros(len(low), np.int64), "start": first, "windows": last - first + 1, "at": at}
+
+
+def settle(runs: DataFrame, unique: bool, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of runs that an earlier document has as well, and the runs that have to be cut further.
+
+    Those are the first of their kind whose core also occurs in other surroundings.
+    """
+    doc = F.col("doc") if unique else F.struct("doc", "tag")
+    new = runs.where("core is not null")
+    kinds = stored(new.groupBy("core", "context").agg(F.min(doc).alias("first"), F.count(F.lit(1)).alias("n")), "kinds_of_runs")
+    several = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    told = kinds.join(several, "core", "left").where("n > 1 or kinds > 1").select("core", "context", "first", F.col("kinds").isNotNull().alias("open"))
+    marked = stored(new.join(told, ["core", "context"]).select("doc", "tag", "start", "windows", "at", "open", (doc != F.col("first")).alias("later")), "marked_runs")
+    span = ("doc", "tag", "start", (F.col("start") + F.col("windows") - 1 + length).alias("stop"))
+    spans = runs.where("core is null").select(*span).union(marked.where("later").select(*span))
+    return spans, marked.where("open and not later").select("doc", "tag", "start", "windows", "at")
+
+
+def repeated_spans(rows: DataFrame, unique: bool, length: int = LENGTH) -> DataFrame:
     """Spans of ``rows`` (``doc``, ``tag``, ``text``) covered by strings that also start earlier, as ``doc``, ``tag``, ``start``, ``stop``."""
-    top = np.uint64(64 - FILTER_BITS)
+    spark, top = rows.sparkSession, np.uint64(64 - FILTER_BITS)
 
-    def found(known: np.ndarray | None):
-        def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                texts = _encoded(batch)
-                doc, tag = batch["doc"].to_numpy(), batch["tag"].to_numpy()
-                for group in _chunks(texts, length):
-                    gram, context, text, start, windows = anchors([texts[i] for i in group], length)
-                    if known is None:
-                        yield pd.DataFrame({"gram": gram})
-                        continue
-                    place = gram.view(np.uint64) >> top
-                    again = (known[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-                    own = np.array(group)[text[again]]
-                    yield pd.DataFrame(
-                        {"gram": gram[again], "context": context[again], "doc": doc[own], "tag": tag[own], "start": start[again], "windows": windows[again]}
-                    )
-
-        return find
+    def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = _encoded(batch)
+            for group in _chunks(texts, length):
+                gram, times = np.unique(anchors([texts[i] for i in group], length)["core"], return_counts=True)
+                yield pd.DataFrame({"gram": gram, "times": times})
 
     # A filter of fixed size marks the grams that occur again. It may let others pass, which the exact steps below drop.
+    again = rows.select("text").mapInPandas(grams, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("n")).where("n > 1")
     place = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-    again = rows.select("doc", "tag", "text").mapInPandas(found(None), "gram long").groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    bits = again.groupBy(F.shiftright(place, 6).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-    words = bits.toPandas()
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER_BITS}) & 63 as int))")
+    words = again.groupBy(F.shiftright(place, 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
     known = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     known[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    shared = rows.sparkSession.sparkContext.broadcast(known)
-
-    def again_found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return found(shared.value)(batches)
-
-    kept = stored(rows.select("doc", "tag", "text").mapInPandas(again_found, ANCHORS), "repeated_anchors")
-    # Where all covered bytes are alike, every string but those of the first place starts earlier.
-    here = F.struct("doc", "tag", "start")
-    classes = stored(kept.groupBy("gram", "context").agg(F.min(here).alias("first"), F.max(here).alias("last"), F.first("windows").alias("windows")), "anchor_classes")
-    copies = (
-        kept.join(classes.where("first != last").select("gram", "context", "first"), ["gram", "context"])
-        .where(here != F.col("first"))
-        .select("doc", "tag", "start", (F.col("start") + F.col("windows") - 1 + length).alias("stop"))
-    )
-    # Grams met in several surroundings: the strings of the first place of each are compared one by one.
-    several = classes.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    open_ = (
-        classes.join(several, "gram")
-        .groupBy(F.col("first.doc").alias("doc"), F.col("first.tag").alias("tag"))
-        .agg(F.collect_list(F.struct("first.start", "windows")).alias("open"))
-    )
+    shared = spark.sparkContext.broadcast(known)
 
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = shared.value
         for batch in batches:
-            for doc, tag, text, runs in zip(batch["doc"], batch["tag"], _encoded(batch), batch["open"], strict=True):
-                full = buckets(np.frombuffer(text, np.uint8), length)[1]
-                at = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs])
-                yield pd.DataFrame({"string": full[at].view(np.int64), "doc": doc, "tag": tag, "start": at})
-
-    compared = stored(rows.join(open_, ["doc", "tag"]).select("doc", "tag", "text", "open").mapInPandas(strings, "string long, doc long, tag long, start int"), "compared_strings")
-    firsts = compared.groupBy("string").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").select("string", "first")
-    single = compared.join(firsts, "string").where(here != F.col("first")).select("doc", "tag", "start", (F.col("start") + length).alias("stop"))
-    return copies.union(single)
+            texts, doc, tag = _encoded(batch), batch["doc"].to_numpy(), batch["tag"].to_numpy()
+            for group in _chunks(texts, length):
+                found = anchors([texts[i] for i in group], length)
+                place = found["core"].view(np.uint64) >> top
+                met = (known[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+                found = {k: v[met] for k, v in found.items()}
+                yield _rows(found | {"text": np.array(group)[found["text"]]}, doc, tag, length)
+
+    def cut(size: int):
+        def cut_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                doc, tag = batch["doc"].to_numpy(), batch["tag"].to_numpy()
+                for i, (text, runs) in enumerate(zip(_encoded(batch), batch["runs"], strict=True)):
+                    half, full = buckets(np.frombuffer(text, np.uint8), length, 64)
+                    found = blocks(full, half, runs, length, size)
+                    yield _rows(found | {"text": found["text"] + i}, doc, tag, length)
+
+        return cut_runs
+
+    runs = stored(rows.select("doc", "tag", "text").mapInPandas(repeated, RUNS), "repeated_anchors")
+    spans, open_ = settle(runs, unique, length)
+    for size in (BLOCK, 1):
+        free_shuffles(spark)
+        lists = open_.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "windows", "at")).alias("runs"))
+        runs = stored(rows.join(lists, ["doc", "tag"]).select("doc", "tag", "text", "runs").mapInPandas(cut(size), RUNS), "shorter_runs")
+        free_shuffles(spark)
+        more, open_ = settle(runs, unique, length)
+        spans = spans.union(more)
+    free_shuffles(spark)
+    return spans
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -175,7 +229,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     id are ordered by a hash of the text, and equal rows are one document.
     """
     rows, unique = keyed_texts(docs)
-    spans = repeated_spans(rows if unique else rows.distinct(), length).groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = repeated_spans(rows if unique else rows.distinct(), unique, length).groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
