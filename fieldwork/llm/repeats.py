@@ -30,6 +30,7 @@ CHUNK = 1 << 17
 START = np.random.default_rng(11).integers(0, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BLOCK = 8
+FIELD = 12  # bits for a number of strings, or a distance from an anchor
 RUNS = "core long, context long, doc long, tag long, start int, windows int, at int"
 
 
@@ -37,36 +38,37 @@ def refine(near: np.ndarray, later: np.ndarray) -> np.ndarray:
     """Bucket identifiers from those of a place and of a later offset."""
     out = near * FACTOR
     out += later
-    out ^= out >> np.uint64(29)
-    out *= FACTOR
+    out ^= out >> np.uint64(32)
     return out
 
 
 def buckets(raw: np.ndarray, length: int, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
     """Identifiers of the strings of ``gram`` and of ``length`` bytes (a power of two, and more) at every place."""
-    ids, q, grams = START[raw], 1, None
-    while True:
-        if q == gram:
-            grams = ids
-        if 2 * q > length:
-            break
+    ids, q = START[raw], 1
+    while q < gram:
+        ids = refine(ids[:-q], ids[q:])
+        q *= 2
+    grams = ids
+    if length == gram:
+        return grams, grams
+    while 2 * q <= length:
         ids = refine(ids[:-q], ids[q:])
         q *= 2
     return grams, ids if q == length else refine(ids[: len(raw) - length + 1], ids[length - q :])
 
 
-def anchors(texts: list[bytes], length: int = LENGTH, gram: int = GRAM) -> dict[str, np.ndarray]:
+def anchors(texts: list[bytes], length: int = LENGTH, gram: int = GRAM, contexts: bool = True) -> dict[str, np.ndarray]:
     """The anchors of all strings of ``length`` bytes in ``texts``.
 
     For each: the identifiers of its gram (``core``) and of all bytes that its strings can cover
     (``context``), its ``text`` and place there (``at``), the first of its strings (``start``) and their
-    number (``windows``). Equal contexts mean equal strings.
+    number (``windows``). Equal contexts mean equal strings; without ``contexts`` only the grams are returned.
     """
     sizes = np.array([len(t) for t in texts])
     raw = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum(sizes)
     owner = np.repeat(np.arange(len(texts)), sizes)
-    grams, full = buckets(raw, length, gram)
+    grams, full = buckets(raw, length if contexts else gram, gram)
     low = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
     span, q = length - gram + 1, 1
     while 2 * q <= span:
@@ -79,6 +81,8 @@ def anchors(texts: list[bytes], length: int = LENGTH, gram: int = GRAM) -> dict[
     first = np.flatnonzero(np.diff(at, prepend=-1))
     count = np.diff(first, append=len(at))
     at, starts = at[first], starts[first]
+    if not contexts:
+        return {"core": grams[at].view(np.int64)}
     text = owner[at]
     begin, end = ends[text] - sizes[text], ends[text]
     left, right = np.maximum(begin, at - span + 1), np.minimum(end, at + length)
@@ -107,11 +111,11 @@ def _encoded(batch: pd.DataFrame) -> list[bytes]:
 
 def first_of_each(found: dict[str, np.ndarray], length: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """Rows whose core and context are new to their text, and merged (text, start, windows) of all others."""
-    order = np.lexsort((found["start"], found["context"], found["core"], found["text"]))
-    alike = np.ones(max(0, len(order) - 1), bool)
-    for name in ("context", "core", "text"):
-        alike &= np.diff(found[name][order]) == 0
-    first, later = order[np.concatenate([[True], ~alike])[: len(order)]], order[1:][alike]
+    key = refine(refine(found["core"].view(np.uint64), found["context"].view(np.uint64)), found["text"].astype(np.uint64))
+    first = np.unique(key, return_index=True)[1]  # runs are in order of their starts
+    later = np.ones(len(key), bool)
+    later[first] = False
+    first, later = np.flatnonzero(~later), np.flatnonzero(later)
     spans: list[tuple[int, int, int]] = []
     for text, start, windows in sorted(zip(*(found[n][later].tolist() for n in ("text", "start", "windows")), strict=True)):
         if spans and spans[-1][0] == text and start <= spans[-1][1] + spans[-1][2] - 1 + length:
@@ -131,28 +135,35 @@ def _rows(found: dict[str, np.ndarray], doc: np.ndarray, tag: np.ndarray, length
     return out.assign(doc=doc[own], tag=tag[own])[[c.split()[0] for c in RUNS.split(", ")]]
 
 
-def blocks(full: np.ndarray, half: np.ndarray, runs: list, length: int, size: int) -> dict[str, np.ndarray]:
-    """Cut runs of strings of one text into blocks of ``size``, at fixed distances from their anchors.
+def blocks(texts: list[bytes], runs: list[np.ndarray], length: int, size: int) -> dict[str, np.ndarray]:
+    """Cut the runs of strings of each text into blocks of ``size``, at fixed distances from their anchors.
 
-    ``full`` and ``half`` are the identifiers of strings of ``length`` and of 64 bytes. Equal strings lie
-    in equal blocks; at the ends of a text a block may have fewer strings.
+    A run is packed as in ``settle``. Equal strings lie in equal blocks; at the ends of a text a block may
+    have fewer strings.
     """
-    start, windows, at = (np.array([r[k] for r in runs], np.int64) for k in ("start", "windows", "at"))
+    half, full = buckets(np.frombuffer(b"".join(texts), np.uint8), length, 64)
+    sizes = np.array([len(t) for t in texts])
+    begins = np.cumsum(sizes) - sizes
+    packed, text = np.concatenate(runs), np.repeat(np.arange(len(texts)), [len(x) for x in runs])
+    start = (packed >> 2 * FIELD) + begins[text]
+    windows, at = packed >> FIELD & (1 << FIELD) - 1, start + (packed & (1 << FIELD) - 1)
     each = np.repeat(np.arange(len(start)), windows)
     place = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(windows) - windows, windows)
-    low = np.unique(at[each] - (at[each] - place) // size * size - size + 1, return_index=True)
-    low, at = low[0], at[each[low[1]]]
-    high = low + size - 1
-    first, last = np.maximum(low, 0), np.minimum(high, len(full) - 1)
+    low = at[each] - (at[each] - place) // size * size - size + 1
+    low, new = np.unique(low, return_index=True)  # runs side by side may ask for the same block
+    each = each[new]
+    high, text = low + size - 1, text[each]
+    first, last = np.maximum(low, begins[text]), np.minimum(high, begins[text] + sizes[text] - length)
     core = refine(half[high], half[low + length - 64])  # all strings of the block share these bytes
     context = refine(refine(full[first], full[last]), ((first - low) * size + high - last).astype(np.uint64))
-    return {"core": core.view(np.int64), "context": context.view(np.int64), "text": np.zeros(len(low), np.int64), "start": first, "windows": last - first + 1, "at": at}
+    return {"core": core.view(np.int64), "context": context.view(np.int64), "text": text, "start": first - begins[text], "windows": last - first + 1, "at": at[each] - begins[text]}
 
 
 def settle(runs: DataFrame, unique: bool, length: int) -> tuple[DataFrame, DataFrame]:
     """Spans of runs that an earlier document has as well, and the runs that have to be cut further.
 
-    Those are the first of their kind whose core also occurs in other surroundings.
+    Those are the first of their kind whose core also occurs in other surroundings; ``run`` packs their
+    start, number of strings and distance from the anchor.
     """
     doc = F.col("doc") if unique else F.struct("doc", "tag")
     new = runs.where("core is not null")
@@ -162,7 +173,8 @@ def settle(runs: DataFrame, unique: bool, length: int) -> tuple[DataFrame, DataF
     marked = stored(new.join(told, ["core", "context"]).select("doc", "tag", "start", "windows", "at", "open", (doc != F.col("first")).alias("later")), "marked_runs")
     span = ("doc", "tag", "start", (F.col("start") + F.col("windows") - 1 + length).alias("stop"))
     spans = runs.where("core is null").select(*span).union(marked.where("later").select(*span))
-    return spans, marked.where("open and not later").select("doc", "tag", "start", "windows", "at")
+    run = F.shiftleft(F.col("start").cast("long"), 2 * FIELD) + F.shiftleft("windows", FIELD) + F.col("at") - F.col("start")
+    return spans, marked.where("open and not later").select("doc", "tag", run.alias("run"))
 
 
 def repeated_spans(rows: DataFrame, unique: bool, length: int = LENGTH) -> DataFrame:
@@ -173,7 +185,7 @@ def repeated_spans(rows: DataFrame, unique: bool, length: int = LENGTH) -> DataF
         for batch in batches:
             texts = _encoded(batch)
             for group in _chunks(texts, length):
-                gram, times = np.unique(anchors([texts[i] for i in group], length)["core"], return_counts=True)
+                gram, times = np.unique(anchors([texts[i] for i in group], length, contexts=False)["core"], return_counts=True)
                 yield pd.DataFrame({"gram": gram, "times": times})
 
     # A filter of fixed size marks the grams that occur again. It may let others pass, which the exact steps below drop.
@@ -199,11 +211,10 @@ def repeated_spans(rows: DataFrame, unique: bool, length: int = LENGTH) -> DataF
     def cut(size: int):
         def cut_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                doc, tag = batch["doc"].to_numpy(), batch["tag"].to_numpy()
-                for i, (text, runs) in enumerate(zip(_encoded(batch), batch["runs"], strict=True)):
-                    half, full = buckets(np.frombuffer(text, np.uint8), length, 64)
-                    found = blocks(full, half, runs, length, size)
-                    yield _rows(found | {"text": found["text"] + i}, doc, tag, length)
+                texts, doc, tag = _encoded(batch), batch["doc"].to_numpy(), batch["tag"].to_numpy()
+                for group in _chunks(texts, length):
+                    found = blocks([texts[i] for i in group], [batch["runs"].iloc[i] for i in group], length, size)
+                    yield _rows(found | {"text": np.array(group)[found["text"]]}, doc, tag, length)
 
         return cut_runs
 
@@ -211,7 +222,7 @@ def repeated_spans(rows: DataFrame, unique: bool, length: int = LENGTH) -> DataF
     spans, open_ = settle(runs, unique, length)
     for size in (BLOCK, 1):
         free_shuffles(spark)
-        lists = open_.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "windows", "at")).alias("runs"))
+        lists = open_.groupBy("doc", "tag").agg(F.collect_list("run").alias("runs"))
         runs = stored(rows.join(lists, ["doc", "tag"]).select("doc", "tag", "text", "runs").mapInPandas(cut(size), RUNS), "shorter_runs")
         free_shuffles(spark)
         more, open_ = settle(runs, unique, length)
