@@ -9,6 +9,7 @@ statistics of its trade's group g-1 (group 1 by its own).
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -216,38 +217,55 @@ UNION ALL SELECT 'Average MAPE:', avg(mape) FROM m
 MODEL_FEATURES = ["bar_num", *BAR_SIGNALS, *LAG_STATS]
 
 
+def fold_table(bars: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Model rows written by fold and role, so that a fit reads only its own; and the folds with both roles."""
+    spark, cond = bars.sparkSession, F.col("profit").isNotNull()
+    for c in MODEL_FEATURES:
+        cond = cond & F.col(c).isNotNull()
+    rows = fold_rows(bars).filter(cond).withColumn("label", F.col("profit").cast("double"))
+    path = f"{job_folder(spark, 'backtest_folds')}/rows"
+    rows.write.partitionBy("fold", "role").parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    roles = rows.select("fold", "role").distinct().groupBy("fold").count().filter("count = 2")
+    return rows, sorted(r.fold for r in roles.collect())
+
+
+def predict_fold(rows: DataFrame, fold: str, seed: int) -> DataFrame:
+    """Test rows of ``fold`` with the profit predicted by a forest fitted on its training rows."""
+    own = rows.filter(F.col("fold") == fold)
+    model = fit_pipeline(own.filter(F.col("role") == "train"), [], MODEL_FEATURES, forest_regressor(seed=seed))
+    return model.transform(own.filter(F.col("role") == "test"))
+
+
 def backtest(bars: DataFrame, seed: int = 42, parallelism: int = 4) -> DataFrame:
-    """Walk-forward random-forest backtest: per fold, fit on its training
-    months only and score its test month; MAPE per fold plus summary rows.
+    """Walk-forward random-forest backtest: MAPE per fold plus summary rows.
 
-    The tagged feature table is checkpointed once and shared by all folds;
-    each fold's fit is a distributed MLlib job. Only the fold calendar (at
-    most 15 labels) and one number per fold come back to the driver.
+    Each fold's fit is a distributed MLlib job; folds are independent, so a few
+    threads submit them at once. Only the fold calendar (at most 15 labels) and
+    one number per fold come back to the driver.
     """
-    rows = fold_rows(bars)
-    cond = F.col("profit").isNotNull()
-    for c in MODEL_FEATURES:
-        cond = cond & F.col(c).isNotNull()
-    # Folds are fitted concurrently (below), so the rows keep the
-    # partitioning adaptive execution gave them.
-    rows = rows.filter(cond).withColumn("label", F.col("profit").cast("double")).checkpoint(eager=True)
-    roles = rows.groupBy("fold").agg(F.count_distinct("role").alias("_roles")).filter(F.col("_roles") == 2)
-    folds = sorted(r.fold for r in roles.select("fold").collect())
-
-    def run_fold(fold: str) -> tuple[str, float | None]:
-        train = rows.filter((F.col("fold") == fold) & (F.col("role") == "train"))
-        test = rows.filter((F.col("fold") == fold) & (F.col("role") == "test"))
-        model = fit_pipeline(train, [], MODEL_FEATURES, forest_regressor(seed=seed))
-        scored = model.transform(test)
-        return fold, scored.agg(F.avg(abs_pct_error("prediction", "label"))).first()[0]
-
-    # Folds are independent: their fits are submitted from a few threads so
-    # the cluster runs several folds' jobs at once.
+    rows, folds = fold_table(bars)
+
+    def error(fold: str) -> tuple[str, float | None]:
+        return fold, predict_fold(rows, fold, seed).agg(F.avg(abs_pct_error("prediction", "label"))).first()[0]
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run_fold, folds))
-    spark = bars.sparkSession
-    per_fold = spark.createDataFrame(results, "label string, mape double")
-    return with_summary(per_fold)
+        results = list(pool.map(error, folds))
+    return with_summary(bars.sparkSession.createDataFrame(results, "label string, mape double"))
+
+
+def backtest_predictions(bars: DataFrame, seed: int = 42, parallelism: int = 4) -> DataFrame:
+    """Actual and predicted profit of every test bar of the backtest."""
+    rows, folds = fold_table(bars)
+    columns = ["fold", "trade_id", "bar_num", "profit", "prediction"]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scored = list(pool.map(lambda fold: predict_fold(rows, fold, seed).select(*columns), folds))
+    none = rows.withColumn("prediction", F.lit(None).cast("double")).select(*columns).limit(0)
+    return reduce(DataFrame.union, scored) if scored else none
+
+
+def profit_backtest_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return backtest_predictions(read_table(spark, root, "trade_bars"))
 
 
 def profit_backtest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

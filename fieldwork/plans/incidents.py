@@ -201,6 +201,66 @@ SELECT * EXCLUDE (_src, _rank) FROM (
 """
 
 
+def update_changes(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """What a merge would do to each id of the newer extract: ``new``, ``corrected`` or ``unchanged``.
+
+    ``changed_columns`` names, in table order, the columns in which the winning row differs from the
+    base row. Only base rows that the extract mentions are merged and compared.
+    """
+    ids = updates.select("id").distinct()
+    before = base.select(*INCIDENT_COLUMNS).join(ids, "id", "left_semi").dropDuplicates(["id"])
+    compared = [c for c in INCIDENT_COLUMNS if c not in ("id", "updated_on")]
+    old = before.select("id", F.struct(*compared).alias("_old"))
+    both = merge_updates(before, updates).join(old, "id", "left")
+    changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_old.{c}")), F.lit(c)) for c in compared]), lambda c: c.isNotNull())
+    known = F.col("_old").isNotNull()
+    rows = both.select("id", known.alias("_known"), F.when(known, changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+    status = F.when(~F.col("_known"), "new").when(F.size("changed_columns") > 0, "corrected").otherwise("unchanged")
+    return rows.select("id", status.alias("status"), "changed_columns")
+
+
+def incident_update_changes(spark: SparkSession, root: str) -> DataFrame:
+    return update_changes(read_table(spark, root, "incidents"), read_table(spark, root, "incident_updates"))
+
+
+INCIDENT_UPDATE_CHANGES_SQL = f"""
+WITH b AS (SELECT DISTINCT * FROM incidents), m AS ({MERGED_INCIDENTS_SQL}),
+j AS (SELECT m.id, b.id IS NOT NULL AS known, list_filter([
+  {", ".join(f"CASE WHEN m.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in INCIDENT_COLUMNS if c not in ("id", "updated_on"))}
+  ], lambda x: x IS NOT NULL) AS diff
+  FROM m LEFT JOIN b ON b.id = m.id WHERE m.id IN (SELECT id FROM incident_updates))
+SELECT id, CASE WHEN NOT known THEN 'new' WHEN len(diff) > 0 THEN 'corrected' ELSE 'unchanged' END AS status,
+  CASE WHEN known THEN diff ELSE [] END AS changed_columns
+FROM j
+"""
+
+
+def current_incident_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the current version of each incident, typed, with its code's seriousness index.
+
+    Current rows with an unusable date are written beside it, with the reason.
+    """
+    out_dir = out_dir or job_folder(spark, "current_incident_table")
+    merged = merge_updates(read_table(spark, root, "incidents"), read_table(spark, root, "incident_updates"))
+    codes = read_table(spark, root, "offense_codes").select("iucr", "index_code").dropDuplicates(["iucr"])
+    parsed = with_event_time(merged)
+    quarantine_rows(parsed).write.mode("overwrite").parquet(f"{out_dir}/current_quarantine")
+    typed = typed_rows(parsed).join(codes, "iucr", "left").select(*TYPED_COLUMNS, "index_code")
+    typed.write.mode("overwrite").parquet(f"{out_dir}/current_incidents")
+    return spark.read.schema(typed.schema).parquet(f"{out_dir}/current_incidents")
+
+
+CURRENT_INCIDENT_TABLE_SQL = f"""
+SELECT id, {USABLE_TIME_SQL} AS event_time, case_number, block, m.iucr, primary_type, description, location_description,
+  CASE arrest WHEN 'true' THEN true WHEN 'false' THEN false END AS arrest,
+  CASE domestic WHEN 'true' THEN true WHEN 'false' THEN false END AS domestic,
+  beat, district, ward, community_area, fbi_code, x_coordinate, y_coordinate, year, updated_on, latitude, longitude,
+  index_code
+FROM ({MERGED_INCIDENTS_SQL}) m LEFT JOIN (SELECT iucr, index_code FROM offense_codes) o ON o.iucr = m.iucr
+WHERE {USABLE_TIME_SQL} IS NOT NULL
+"""
+
+
 # --- profiles --------------------------------------------------------------------
 
 

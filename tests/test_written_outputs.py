@@ -99,3 +99,22 @@ def test_survival_probabilities_agree_with_the_reported_accuracy(spark):
         assert rows[f"{name}_probability"].between(0, 1).all()
         right = (rows[f"{name}_prediction"] == rows["Survived"]).groupby(rows["split"]).mean()
         assert {r["split"]: r["accuracy"] for r in report(spark, data_dir("sf0.01")).collect()} == pytest.approx(right.to_dict())
+
+
+def test_backtest_predictions_give_the_reported_errors(spark):
+    rows = bars.profit_backtest_predictions(spark, data_dir("sf0.01")).toPandas()
+    rows = rows[rows["profit"] != 0]
+    errors = ((rows["prediction"] - rows["profit"]) / rows["profit"]).abs().groupby(rows["fold"]).mean()
+    report = {r["label"]: r["mape"] for r in bars.profit_backtest(spark, data_dir("sf0.01")).collect() if not r["label"].endswith("MAPE:")}
+    assert report and report == pytest.approx(errors.to_dict())
+
+
+def test_next_week_of_active_beats(spark):
+    root = data_dir("sf0.01")
+    rows = weekly.forecast_next_week(spark, root).toPandas()
+    assert len(rows) and rows["beat"].is_unique and rows[["year", "week"]].drop_duplicates().shape[0] == 1
+    counts = weekly.weekly_beat_counts(spark, root).toPandas().sort_values(["beat", "year", "week"])
+    for r in rows.head(20).itertuples():
+        own = counts[counts["beat"] == r.beat]["n"].tolist()
+        assert [r.lag_1, r.lag_2, r.lag_4, r.lag_24, r.lag_52] == [own[-k] for k in (1, 2, 4, 24, 52)]
+    assert rows["prediction"].between(counts["n"].min(), counts["n"].max()).all()
