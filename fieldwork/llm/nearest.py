@@ -33,7 +33,7 @@ def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
     for a in range(0, len(x), 256):
         s = x[a : a + 256] @ x.T
         s[np.arange(len(s)), np.arange(a, a + len(s))] = -np.inf
-        out.append(np.argpartition(-s, min(k, len(x) - 1) - 1, axis=1)[:, :k])
+        out.append(np.argpartition(-s, min(k, len(x) - 1) - 1, axis=1)[:, :k].copy())  # a slice would keep the whole block
     return np.concatenate(out)
 
 
