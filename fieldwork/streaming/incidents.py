@@ -172,3 +172,44 @@ def stream_weekly_beat_counts(spark: SparkSession, root: str, folder: str | None
     folder = folder or job_folder(spark, "stream_weekly_beat_counts")
     rows = stream_table(spark, root, "incidents").unionByName(stream_table(spark, root, "incident_updates"))
     return run_weekly_counts(spark, rows, f"{folder}/counts", f"{folder}/checkpoint")
+
+
+# --- live row counts -------------------------------------------------------------------------
+
+
+def row_count_streams(rows: DataFrame) -> dict[str, DataFrame]:
+    """The parts of the row counts, each a running total of one row.
+
+    Distinct rows and ids are exact however far apart the copies arrive, so the
+    state holds every distinct row and every id.
+    """
+    one = F.count(F.lit(1))
+    totals = with_event_time(rows).groupBy().agg(
+        one.alias("n_rows"),
+        F.count_if(F.col("arrest") == "true").alias("n_arrests"),
+        F.count_if(F.col("event_time").isNull()).alias("n_unusable_date"),
+    )
+    return {
+        "totals": totals,
+        "rows": rows.dropDuplicates().groupBy().agg(one.alias("n_distinct_rows")),
+        "ids": rows.select("id").dropDuplicates().groupBy().agg(one.alias("n_ids")),
+    }
+
+
+def run_row_counts(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    """Keep the row counts current; each batch publishes its totals below ``folder``."""
+    latest = []
+    for name, counts in row_count_streams(rows).items():
+        writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{folder}/{name}"))
+        run_until_caught_up(writer, f"{folder}/checkpoint_{name}")
+        latest.append(latest_rows(spark, f"{folder}/{name}", [], counts.schema))
+    stacked = latest[0]
+    for part in latest[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    columns = ["n_rows", "n_distinct_rows", "n_ids", "n_arrests", "n_unusable_date"]
+    return stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in columns])
+
+
+def stream_incident_row_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folder = folder or job_folder(spark, "stream_incident_row_counts")
+    return run_row_counts(spark, stream_table(spark, root, "incidents"), folder)

@@ -53,6 +53,17 @@ def test_arrest_counts_resume_and_count_late_rows(spark):
     assert rows_of(got.toPandas()) == rows_of(incidents.arrests_by(raw, "hour").toPandas())
 
 
+def test_row_counts_see_copies_in_different_batches(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "incidents")
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    write_parts(raw, f"{src}/a", 0, 3)
+    incident_streams.run_row_counts(spark, stream_files(spark, f"{src}/*/*", INCIDENT_SCHEMA, max_files=2), out)
+    write_parts(raw, f"{src}/b", 0, 5)
+    write_parts(raw, f"{src}/a", 4, 5)
+    got = incident_streams.run_row_counts(spark, stream_files(spark, f"{src}/*/*", INCIDENT_SCHEMA, max_files=2), out)
+    assert got.collect() == incidents.row_counts(raw.unionAll(raw)).collect()
+
+
 def test_weekly_counts_stream_equals_batch(spark):
     root = data_dir("sf0.001")
     raw = read_table(spark, root, "incidents").unionAll(read_table(spark, root, "incident_updates"))
@@ -114,6 +125,7 @@ def test_stream_jobs_read_tables_stored_either_way_and_resume(spark, stored_as):
         (incident_streams.stream_arrests_by_hour, incidents.arrests_by_hour),
         (incident_streams.stream_weekly_beat_counts, weekly.weekly_beat_counts),
         (bar_streams.stream_bar_group_stats, bars.bar_group_stats),
+        (incident_streams.stream_incident_row_counts, incidents.incident_row_counts),
     ]
     for stream, batch in pairs:
         out = tempfile.mkdtemp(prefix="out-")
