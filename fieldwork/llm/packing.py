@@ -113,7 +113,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     def pack(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values(["doc_id", "piece", "ids_crc32"])
         bins, pieces["offset"] = pack_tightly(pieces["length"].to_numpy(), capacity)
-        return pieces.assign(sequence_id=bins + (key[0] << 32)).drop(columns=["shard"] if with_ids else ["shard", "ids"])
+        return pieces.assign(sequence_id=bins + (int(key[0]) << 32)).drop(columns=["shard"] if with_ids else ["shard", "ids"])
 
     shards = max(1, math.ceil(docs.count() / DOCS_PER_SHARD))
     text = text_of(docs)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from fieldwork.llm import packing
 from fieldwork.llm.packing import byte_level_encoder, pack_documents, sum_of_squares_packing
 from tests.llm.frames import documents
 
@@ -40,8 +41,9 @@ def first_fit_decreasing(sizes):
     return len(room)
 
 
-@pytest.mark.parametrize("with_ids", [False, True])
-def test_round_trip(spark, with_ids):
+@pytest.mark.parametrize(("with_ids", "docs_per_shard"), [(False, 8192), (True, 8192), (False, 40)])
+def test_round_trip(spark, monkeypatch, with_ids, docs_per_shard):
+    monkeypatch.setattr(packing, "DOCS_PER_SHARD", docs_per_shard)
     pick = random.Random(2)
     texts = [None, "", "a", "😀 é"] + [" ".join(pick.choice(["alpha", "be", "c", "9", "\n"]) for _ in range(pick.choice([3, 90, 700, 4000]))) for _ in range(150)]
     theirs = Tokenizer.from_file(PATH)
@@ -66,7 +68,7 @@ def test_round_trip(spark, with_ids):
             assert offset == at
             at += length
         assert at <= 1024
-    assert len(by_sequence) <= first_fit_decreasing([r["length"] for r in rows]) + 1
+    assert len(by_sequence) <= first_fit_decreasing([r["length"] for r in rows]) + 1 + len(texts) // docs_per_shard
 
 
 def test_repeated_rows_and_an_empty_table(spark):
