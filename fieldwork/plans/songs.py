@@ -34,7 +34,7 @@ def songs_between(lines: DataFrame, lo: int = 2000, hi: int = 2010) -> DataFrame
 
 def songs_in_years(spark: SparkSession, root: str) -> DataFrame:
     """Songs of 2000-2010, also written as tab-separated lines."""
-    result = songs_between(read_table(spark, root, "song_lines"))
+    result = materialize(songs_between(read_table(spark, root, "song_lines")))
     write_delimited(result, f"{job_folder(spark, 'songs_in_years')}/songs", sep="\t")
     return result
 
