@@ -15,6 +15,7 @@ from fieldwork.llm.common import ROW_KEY, row_key, stored, table, text_of
 WINDOW = 5
 COVERAGE = 0.8
 BROADCAST_WINDOWS = 1_000_000
+SIGNS = r"[\p{P}&&[^']]++"
 NUMBER, NAME, UNIT = "¤n", "¤c", "¤u"
 UNITS = (
     "mm|cm|m|km|in|inch|inches|ft|foot|feet|yd|yards?|miles?|mi|g|kg|mg|lb|lbs|oz|ml|l|litres?|liters?|"
@@ -23,16 +24,29 @@ UNITS = (
 )
 
 
-def template_tokens(text: Column) -> Column:
-    """Words of ``text`` in lower case without outer punctuation; values stand as typed placeholders.
+def _marked(text: Column) -> Column:
+    """``text`` in lower case with typed placeholders for values; each word stays one word.
 
-    A name is a capitalised word that follows a word without a full stop. Every word gives one token.
+    A name is a capitalised word that follows a word without a full stop.
     """
     # A currency sign belongs to its number.
     out = F.regexp_replace(text, r"(?<![^\s(\"'])[+\-$€£]?\d++(?:[.,:/]\d++)*+", NUMBER)
     out = F.regexp_replace(out, rf"(?i)(?<={NUMBER}\s)(?:{UNITS})(?![^\s.,;:!?)])", UNIT)
-    out = F.regexp_replace(out, r"(?<=[\p{L}\p{N},;]\s)\p{Lu}\p{Ll}++(?![\p{L}\p{N}])", NAME)
-    return words(F.regexp_replace(F.lower(out), r"[\p{P}&&[^']]++(?=\s|$)|(?<!\S)[\p{P}&&[^']]++(?=\S)", ""))
+    return F.lower(F.regexp_replace(out, r"(?<=[\p{L}\p{N},;]\s)\p{Lu}\p{Ll}++(?![\p{L}\p{N}])", NAME))
+
+
+def template_tokens(text: Column) -> Column:
+    """Words of ``text`` in lower case without outer punctuation; values stand as typed placeholders.
+
+    Punctuation that stands alone gives no token.
+    """
+    return words(F.regexp_replace(_marked(text), rf"{SIGNS}(?=\s|$)|(?<!\S){SIGNS}(?=\S)", ""))
+
+
+def template_words(text: Column) -> Column:
+    """The word of ``text`` behind each of its template tokens."""
+    pairs = F.arrays_zip(words(text).alias("word"), words(_marked(text)).alias("token"))
+    return F.transform(F.filter(pairs, lambda x: ~x["token"].rlike(f"^{SIGNS}$")), lambda x: x["word"])
 
 
 def words(text: Column) -> Column:
@@ -80,9 +94,9 @@ def contaminated_documents(
     doc_tokens = (
         rows.join(found.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi")
         .distinct()
-        .select(*ROW_KEY, words(F.col("text")).alias("doc_words"), template_tokens(F.col("text")).alias("doc_template"))
+        .select(*ROW_KEY, template_words(F.col("text")).alias("doc_words"), template_tokens(F.col("text")).alias("doc_template"))
     )
-    item_tokens = texts.select("item", "item_id", words(F.col("item_text")).alias("item_words"))
+    item_tokens = texts.select("item", "item_id", template_words(F.col("item_text")).alias("item_words"))
     lines = (
         met.join(found, [*ROW_KEY, "item"])
         .groupBy(*ROW_KEY, "item", "windows", (F.col("pos") - F.col("item_pos")).alias("shift"))

@@ -31,6 +31,12 @@ def test_letter_case_and_outer_punctuation_do_not_matter(spark):
     assert leaks(spark, [f"so. \"{item.upper()}\"?"], items=(item,)) == {(0, 0)}
 
 
+def test_punctuation_that_stands_alone_does_not_matter(spark):
+    texts = [f"Notes - {ITEM}", f"• one ... two\n- {ITEM} -", ITEM.replace(" then", " - then")]
+    assert leaks(spark, texts) == {(0, 0), (1, 0), (2, 0)}
+    assert leaks(spark, [ITEM], items=(ITEM.replace(" then", " - then"),)) == {(0, 0)}
+
+
 def test_short_empty_and_repeated_rows(spark):
     assert leaks(spark, ["one two", "one two three", None], items=("one two", "", None)) == {(0, 0)}
     assert leaks(spark, []) == set()
