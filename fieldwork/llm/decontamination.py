@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm.common import ROW_KEY, row_key, stored, table, text_of
+from fieldwork.llm.common import LAST_ID, ROW_KEY, row_key, stored, table, text_of
 
 WINDOW = 5
 COVERAGE = 0.8
@@ -60,16 +60,8 @@ def _windows(rows: DataFrame, keys: list[str], window: int) -> DataFrame:
     return hashed.select(*keys, F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, window)))).alias("pos", "hash"))
 
 
-def contaminated_documents(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = COVERAGE
-) -> DataFrame:
-    """Pairs of documents and the benchmark items that they hold.
-
-    Returns ``doc_id``, ``item_id`` and ``coverage``, the share of the item's template windows found
-    in the document with consistent placeholder values; pairs below ``coverage`` are left out. Null
-    and empty texts hold nothing and are held by nothing; an item shorter than a window counts as
-    one window. Repeated rows give one pair.
-    """
+def contaminated_rows(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:
+    """The row key of each document that holds a benchmark item, with ``item_id`` and ``coverage``."""
     items = stored(
         _windows(benchmark.where(F.length(F.btrim("text")) > 0).select("item_id", "text").distinct(), ["item_id", "text"], window)
         .withColumnRenamed("text", "item_text")
@@ -118,11 +110,30 @@ def contaminated_documents(
         .groupBy(*ROW_KEY, "item", "item_id", "windows")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"))
         .where(F.col("n") >= F.col("windows") * coverage)
-        .groupBy(F.when(F.col("__doc") < 2**63 - 1, F.col("__doc")).alias("doc_id"), "item_id")
-        .agg(F.max(F.col("n") / F.col("windows")).alias("coverage"))
+        .select(*ROW_KEY, "item_id", (F.col("n") / F.col("windows")).alias("coverage"))
     )
 
 
+def contaminated_documents(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = COVERAGE
+) -> DataFrame:
+    """Pairs of documents and the benchmark items that they hold.
+
+    Returns ``doc_id``, ``item_id`` and ``coverage``, the share of the item's template windows found
+    in the document with consistent placeholder values; pairs below ``coverage`` are left out. Null
+    and empty texts hold nothing and are held by nothing; an item shorter than a window counts as
+    one window. Repeated rows give one pair.
+    """
+    doc_id = F.when(F.col("__doc") < LAST_ID, F.col("__doc")).alias("doc_id")
+    return contaminated_rows(docs, benchmark, window, coverage).groupBy(doc_id, "item_id").agg(F.max("coverage").alias("coverage"))
+
+
+def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item."""
+    leaks = contaminated_rows(docs, benchmark).select(*ROW_KEY).distinct()
+    return docs.withColumns(dict(zip(ROW_KEY, row_key(docs), strict=True))).join(leaks, ROW_KEY, "left_anti").select(*docs.columns)
+
+
 def _value(word: Column) -> Column:
     return F.regexp_replace(F.lower(word), r"^[\p{P}]++|[\p{P}&&[^%]]++$", "")
 

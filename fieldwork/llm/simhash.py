@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm.common import stored, table, text_of
+from fieldwork.llm.common import LAST_ID, ROW_KEY, row_key, stored, table, text_of
 from fieldwork.llm.components import connected_components
 
 SHINGLE = 3
@@ -48,14 +48,14 @@ def fingerprint(text: str, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the bits as a signed long) of every row."""
+    """The row key and ``fingerprint`` (the bits as a signed long) of every row."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bits = np.fromiter((fingerprint(t, shingle) for t in batch["text"]), np.uint64, len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": bits.view(np.int64)})
+            yield batch[ROW_KEY].assign(fingerprint=bits.view(np.int64))
 
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs).alias("text")).mapInPandas(hashed, "doc_id long, fingerprint long")
+    return docs.select(*row_key(docs), text_of(docs).alias("text")).mapInPandas(hashed, "__doc long, __tag long, fingerprint long")
 
 
 def halves(full: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,15 +158,10 @@ def _stars(full: np.ndarray, at: np.ndarray, bits: int) -> tuple[np.ndarray, np.
     return np.concatenate([none, *a]), np.concatenate([none, *b])
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, bits: int = MAX_BITS) -> DataFrame:
-    """Groups of documents whose fingerprints are linked by steps of at most ``bits`` differing bits.
-
-    Returns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id``
-    of the group, for every row. Texts of fewer words than a shingle are one shingle; null and empty
-    texts have fingerprint zero. Rows without an id never name a group unless it has no other.
-    """
+def grouped_rows(docs: DataFrame, shingle: int = SHINGLE, bits: int = MAX_BITS) -> DataFrame:
+    """The row key and ``fingerprint`` of every row, with ``first``, the smallest row key of its group."""
     rows = stored(fingerprints(docs, shingle), "fingerprints")
-    distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
+    distinct = stored(rows.groupBy("fingerprint").agg(F.min(F.struct(*ROW_KEY)).alias("first")), "distinct_fingerprints")
     radius = bits // 2
     total = distinct.count()
     sample = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toPandas()["fingerprint"].to_numpy(np.int64)
@@ -196,9 +191,34 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, bits: int = M
     links = met.groupBy("half", "part", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).applyInPandas(link, "a long, b long")
     roots = connected_components(links)
     grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = stored(grouped.join(names, "root").select("fingerprint", "component_id"), "named_fingerprints")
-    return rows.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    names = grouped.groupBy("root").agg(F.min("first").alias("first"))
+    named = stored(grouped.select("fingerprint", "root").join(names, "root").select("fingerprint", "first"), "named_fingerprints")
+    return rows.join(named, "fingerprint")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, bits: int = MAX_BITS) -> DataFrame:
+    """Groups of documents whose fingerprints are linked by steps of at most ``bits`` differing bits.
+
+    Returns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id``
+    of the group, for every row. Texts of fewer words than a shingle are one shingle; null and empty
+    texts have fingerprint zero. Rows without an id never name a group unless it has no other.
+    """
+    known = lambda doc: F.when(doc < LAST_ID, doc)
+    return grouped_rows(docs, shingle, bits).select(
+        known(F.col("__doc")).alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), known(F.col("first.__doc")).alias("component_id")
+    )
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group: that with the smallest id; a row without an id only where no other has one."""
+    kept = F.struct(*ROW_KEY) == F.col("first")
+    spare = grouped_rows(docs).groupBy(*ROW_KEY).agg(F.first(kept).alias("kept"), F.count(F.lit(1)).alias("rows")).where("not kept or rows > 1")
+    spare = stored(spare, "spare_rows")
+    keyed = docs.withColumns(dict(zip(ROW_KEY, row_key(docs), strict=True)))
+    out, repeated = keyed.join(spare, ROW_KEY, "left_anti"), spare.where("kept")
+    if not repeated.isEmpty():
+        out = out.unionByName(keyed.join(repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY))
+    return out.select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
