@@ -1,8 +1,10 @@
 """Documents that hold benchmark items, also with other numbers, names or units.
 
 Numbers, names and units become typed placeholders, token for token. Windows of the resulting
-templates are joined by hash; where enough of an item's windows meet in a document, the values
-behind the placeholders must map one to one, as they do when a question is only re-parameterised.
+templates are joined by hash. A window counts only where its values agree with the rest of the
+passage, as they do when a question is only re-parameterised: what an item says twice has one value
+in the document as well. Different values may become equal, and equal numbers of different things
+("2 apples and 2 pears") may become different.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ UNITS = (
     "metres?|meters?|grams?|pounds?|ounces?|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|"
     "dollars?|euros?|cents?|usd|eur|percent|%|mph|kmh|km/h"
 )
+# A number behind one of these was named before.
+REFERRING = ("the", "these", "those", "all", "same")
 
 
 def _marked(text: Column) -> Column:
@@ -44,9 +48,9 @@ def template_tokens(text: Column) -> Column:
 
 
 def template_words(text: Column) -> Column:
-    """The word of ``text`` behind each of its template tokens."""
+    """The word of ``text`` behind each of its template tokens, in lower case without outer punctuation."""
     pairs = F.arrays_zip(words(text).alias("word"), words(_marked(text)).alias("token"))
-    return F.transform(F.filter(pairs, lambda x: ~x["token"].rlike(f"^{SIGNS}$")), lambda x: x["word"])
+    return F.transform(F.filter(pairs, lambda x: ~x["token"].rlike(f"^{SIGNS}$")), lambda x: _value(x["word"]))
 
 
 def words(text: Column) -> Column:
@@ -60,6 +64,18 @@ def _windows(rows: DataFrame, keys: list[str], window: int) -> DataFrame:
     return hashed.select(*keys, F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, window)))).alias("pos", "hash"))
 
 
+def _agreeing(places: Column, slots: Column, window: int) -> Column:
+    """The windows at ``places`` without a slot whose value differs from that of most slots it should equal."""
+
+    def clashes(s: Column) -> Column:
+        same = lambda t: (t["item"] == s["item"]) & (t["thing"].eqNullSafe(s["thing"]) | s["refers"])
+        return F.size(F.filter(slots, lambda t: same(t) & (t["doc"] == s["doc"]))) <= F.size(F.filter(slots, lambda t: same(t) & (t["doc"] != s["doc"])))
+
+    # As the element of an array, the clashing places are found once, not for each window.
+    found = F.array(F.transform(F.filter(slots, clashes), lambda s: s["place"]))
+    return F.get(F.transform(found, lambda c: F.filter(places, lambda p: ~F.exists(c, lambda x: x.between(p, p + window - 1)))), F.lit(0))
+
+
 def contaminated_rows(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:
     """The row key of each document that holds a benchmark item, with ``item_id`` and ``coverage``."""
     items = stored(
@@ -88,7 +104,9 @@ def contaminated_rows(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
         .distinct()
         .select(*ROW_KEY, template_words(F.col("text")).alias("doc_words"), template_tokens(F.col("text")).alias("doc_template"))
     )
-    item_tokens = texts.select("item", "item_id", template_words(F.col("item_text")).alias("item_words"))
+    item_tokens = texts.select(
+        "item", "item_id", template_words(F.col("item_text")).alias("item_words"), template_tokens(F.col("item_text")).alias("item_template")
+    )
     lines = (
         met.join(found, [*ROW_KEY, "item"])
         .groupBy(*ROW_KEY, "item", "windows", (F.col("pos") - F.col("item_pos")).alias("shift"))
@@ -97,16 +115,20 @@ def contaminated_rows(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
         .join(item_tokens, "item")
     )
     covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + window - 1))))
-    slots = F.array_distinct(
-        F.transform(
-            F.filter(covered, lambda p: F.get("doc_template", p + F.col("shift")).isin(NUMBER, NAME, UNIT)),
-            lambda p: F.struct(_value(F.get("item_words", p)).alias("item"), _value(F.get("doc_words", p + F.col("shift"))).alias("doc")),
-        )
+    number = lambda p: F.get("item_template", p) == NUMBER
+    slots = F.transform(
+        F.filter(covered, lambda p: F.get("doc_template", p + F.col("shift")).isin(NUMBER, NAME, UNIT)),
+        lambda p: F.struct(
+            p.alias("place"),
+            F.get("item_words", p).alias("item"),
+            F.get("doc_words", p + F.col("shift")).alias("doc"),
+            F.when(number(p), F.get("item_words", p + 1)).alias("thing"),
+            (number(p) & F.coalesce(F.get("item_words", p - 1).isin(*REFERRING), F.lit(False))).alias("refers"),
+        ),
     )
-    one_to_one = (F.size(F.array_distinct("slots.item")) == F.size("slots")) & (F.size(F.array_distinct("slots.doc")) == F.size("slots"))
     return (
         lines.withColumn("slots", slots)
-        .where(one_to_one)
+        .withColumn("places", _agreeing(F.col("places"), F.col("slots"), window))
         .groupBy(*ROW_KEY, "item", "item_id", "windows")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"))
         .where(F.col("n") >= F.col("windows") * coverage)

@@ -37,6 +37,13 @@ def test_punctuation_that_stands_alone_does_not_matter(spark):
     assert leaks(spark, [ITEM], items=(ITEM.replace(" then", " - then"),)) == {(0, 0)}
 
 
+def test_numbers_may_coincide_or_part(spark):
+    items = [f"on monday we bought {a} apples and {b} pears at the market near our old school" for a, b in ((3, 5), (2, 2))]
+    texts = ["so " + items[0].replace("3", "4").replace("5", "4"), "so " + items[1].replace("2 apples", "3 apples").replace("2 pears", "4 pears")]
+    assert leaks(spark, texts, items=items[:1]) == {(0, 0), (1, 0)}
+    assert leaks(spark, texts, items=items[1:]) == {(0, 0), (1, 0)}
+
+
 def test_short_empty_and_repeated_rows(spark):
     assert leaks(spark, ["one two", "one two three", None], items=("one two", "", None)) == {(0, 0)}
     assert leaks(spark, []) == set()
