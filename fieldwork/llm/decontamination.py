@@ -27,24 +27,35 @@ UNITS = (
 # A number behind one of these was named before.
 REFERRING = ("the", "these", "those", "all", "same")
 
+# The first word of a sentence, and words that are no names there; others show it by their use in the benchmark.
+START = r"((?:^|[.!?:]\p{P}*+\s|\n)[\s\p{P}]*+)\p{L}{2,}+(?![\p{L}\p{N}])"
+FIRST = "¤s"
+OPENERS = (
+    "what which who whom whose when where why how if is are was were do does did can could will would should has have "
+    "had the an in on at of for from to by with it he she they we you this that these those there each every all some "
+    "find given suppose let calculate compute after before while during and but or so as not no yes"
+).split()
 
-def _marked(text: Column) -> Column:
+
+def _marked(text: Column, names: bool = True) -> Column:
     """``text`` in lower case with typed placeholders for values; each word stays one word.
 
-    A name is a capitalised word that follows a word without a full stop.
+    Every capitalised word counts as a name, so that the template does not depend on what stands before.
     """
     # A currency sign belongs to its number.
     out = F.regexp_replace(text, r"(?<![^\s(\"'])[+\-$€£]?\d++(?:[.,:/]\d++)*+", NUMBER)
     out = F.regexp_replace(out, rf"(?i)(?<={NUMBER}\s)(?:{UNITS})(?![^\s.,;:!?)])", UNIT)
-    return F.lower(F.regexp_replace(out, r"(?<=[\p{L}\p{N},;]\s)\p{Lu}\p{Ll}++(?![\p{L}\p{N}])", NAME))
+    if names:
+        out = F.regexp_replace(out, r"(?<![^\s\"'(\[*_“‘«¿¡])\p{Lu}\p{Ll}++(?![\p{L}\p{N}])", NAME)
+    return F.lower(out)
 
 
-def template_tokens(text: Column) -> Column:
+def template_tokens(text: Column, names: bool = True) -> Column:
     """Words of ``text`` in lower case without outer punctuation; values stand as typed placeholders.
 
     Punctuation that stands alone gives no token.
     """
-    return words(F.regexp_replace(_marked(text), rf"{SIGNS}(?=\s|$)|(?<!\S){SIGNS}(?=\S)", ""))
+    return words(F.regexp_replace(_marked(text, names), rf"{SIGNS}(?=\s|$)|(?<!\S){SIGNS}(?=\S)", ""))
 
 
 def template_words(text: Column) -> Column:
@@ -58,18 +69,60 @@ def words(text: Column) -> Column:
 
 
 def _windows(rows: DataFrame, keys: list[str], window: int) -> DataFrame:
-    """A row for the hash of every template window; a shorter text is one window."""
-    hashed = rows.select(*keys, F.transform(template_tokens(F.col("text")), lambda t: F.xxhash64(t)).alias("hashes"))
+    """A row for the hash of every window of ``tokens``; a shorter text is one window."""
+    hashed = rows.select(*keys, F.transform("tokens", lambda t: F.xxhash64(t)).alias("hashes"))
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("hashes") - window + 1))
     return hashed.select(*keys, F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, window)))).alias("pos", "hash"))
 
 
+def _benchmark_tokens(benchmark: DataFrame) -> DataFrame:
+    """The tokens of each item: ``item_words``, ``item_template``, ``item_fixed`` and ``forms``.
+
+    A fixed word begins a sentence and is no name: it may stand for itself alone. ``forms`` are the
+    templates that the item has in a document which writes it in lower case, or begins sentences elsewhere.
+    """
+    text = F.col("text")
+    items = benchmark.where(F.length(F.btrim("text")) > 0).select("item_id", "text").distinct()
+    tokens = F.arrays_zip(
+        template_words(text).alias("word"),
+        template_tokens(text).alias("written"),
+        template_tokens(text, names=False).alias("plain"),
+        template_tokens(F.regexp_replace(text, START, f"$1{FIRST}"), names=False).alias("first"),
+    )
+    places = stored(items.select("item_id", F.xxhash64("item_id", "text").alias("item"), F.posexplode(tokens).alias("place", "t")).select("item_id", "item", "place", "t.*"), "benchmark_tokens")
+    first, name = F.col("first").startswith(FIRST), F.col("written").startswith(NAME)
+    used = places.where(~first).groupBy("plain").agg(F.sum(F.when(name, -1).otherwise(1)).alias("use")).where("use > 0").select("plain", F.lit(True).alias("common"))
+    fixed = first & (~name | F.col("word").isin(OPENERS) | F.col("common").isNotNull())
+    forms = {
+        "written": F.col("written"),
+        "lower": F.col("plain"),
+        "inside": F.when(fixed, F.col("plain")).otherwise(F.col("written")),
+        "raised": F.when(first, F.regexp_replace("first", FIRST, NAME)).otherwise(F.col("written")),
+    }
+    row = F.struct("place", "word", fixed.alias("fixed"), *(c.alias(k) for k, c in forms.items()))
+    return (
+        places.join(used, "plain", "left")
+        .groupBy("item", "item_id")
+        .agg(F.array_sort(F.collect_list(row)).alias("t"))
+        .select(
+            "item",
+            "item_id",
+            F.col("t.word").alias("item_words"),
+            F.col("t.written").alias("item_template"),
+            F.col("t.fixed").alias("item_fixed"),
+            F.array_distinct(F.array(*(F.col(f"t.{k}") for k in forms))).alias("forms"),
+        )
+    )
+
+
 def _agreeing(places: Column, slots: Column, window: int) -> Column:
     """The windows at ``places`` without a slot whose value differs from that of most slots it should equal."""
 
     def clashes(s: Column) -> Column:
         same = lambda t: (t["item"] == s["item"]) & (t["thing"].eqNullSafe(s["thing"]) | s["refers"])
-        return F.size(F.filter(slots, lambda t: same(t) & (t["doc"] == s["doc"]))) <= F.size(F.filter(slots, lambda t: same(t) & (t["doc"] != s["doc"])))
+        equal = F.size(F.filter(slots, lambda t: same(t) & (t["doc"] == s["doc"])))
+        other = F.size(F.filter(slots, lambda t: same(t) & (t["doc"] != s["doc"])))
+        return F.when(s["fixed"], s["item"] != s["doc"]).otherwise(equal <= other)
 
     # As the element of an array, the clashing places are found once, not for each window.
     found = F.array(F.transform(F.filter(slots, clashes), lambda s: s["place"]))
@@ -78,18 +131,14 @@ def _agreeing(places: Column, slots: Column, window: int) -> Column:
 
 def contaminated_rows(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:
     """The row key of each document that holds a benchmark item, with ``item_id`` and ``coverage``."""
-    items = stored(
-        _windows(benchmark.where(F.length(F.btrim("text")) > 0).select("item_id", "text").distinct(), ["item_id", "text"], window)
-        .withColumnRenamed("text", "item_text")
-        .withColumn("item", F.xxhash64("item_id", "item_text")),
-        "benchmark_windows",
-    )
-    sizes = items.groupBy("item").agg(F.countDistinct("pos").alias("windows"))
-    keys = items.select("item", "hash", F.col("pos").alias("item_pos"))
+    items = stored(_benchmark_tokens(benchmark), "benchmark_items")
+    sizes = items.select("item", F.greatest(F.lit(1), F.size("item_template") - window + 1).alias("windows"))
+    forms = items.select("item", F.explode("forms").alias("tokens"))
+    keys = stored(_windows(forms, ["item"], window).select("item", "hash", F.col("pos").alias("item_pos")).distinct(), "benchmark_windows")
     if keys.count() <= BROADCAST_WINDOWS:
         keys = F.broadcast(keys)
     rows = docs.select(*row_key(docs), text_of(docs).alias("text"))
-    met = stored(_windows(rows, ROW_KEY, window).join(keys, "hash").select(*ROW_KEY, "pos", "item", "item_pos"), "template_matches")
+    met = stored(_windows(rows.select(*ROW_KEY, template_tokens(F.col("text")).alias("tokens")), ROW_KEY, window).join(keys, "hash").select(*ROW_KEY, "pos", "item", "item_pos"), "template_matches")
     found = (
         met.groupBy(*ROW_KEY, "item")
         .agg(F.countDistinct("item_pos").alias("n"))
@@ -97,22 +146,18 @@ def contaminated_rows(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
         .where(F.col("n") >= F.col("windows") * coverage)
         .select(*ROW_KEY, "item", "windows")
     )
-    texts = items.select("item", "item_id", "item_text").distinct()
     # Only documents with a candidate are read again, for the values behind the placeholders.
     doc_tokens = (
         rows.join(found.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi")
         .distinct()
         .select(*ROW_KEY, template_words(F.col("text")).alias("doc_words"), template_tokens(F.col("text")).alias("doc_template"))
     )
-    item_tokens = texts.select(
-        "item", "item_id", template_words(F.col("item_text")).alias("item_words"), template_tokens(F.col("item_text")).alias("item_template")
-    )
     lines = (
         met.join(found, [*ROW_KEY, "item"])
         .groupBy(*ROW_KEY, "item", "windows", (F.col("pos") - F.col("item_pos")).alias("shift"))
         .agg(F.collect_set("item_pos").alias("places"))
         .join(doc_tokens, ROW_KEY)
-        .join(item_tokens, "item")
+        .join(items.drop("forms"), "item")
     )
     covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + window - 1))))
     number = lambda p: F.get("item_template", p) == NUMBER
@@ -124,6 +169,7 @@ def contaminated_rows(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
             F.get("doc_words", p + F.col("shift")).alias("doc"),
             F.when(number(p), F.get("item_words", p + 1)).alias("thing"),
             (number(p) & F.coalesce(F.get("item_words", p - 1).isin(*REFERRING), F.lit(False))).alias("refers"),
+            F.get("item_fixed", p).alias("fixed"),
         ),
     )
     return (

@@ -44,6 +44,19 @@ def test_numbers_may_coincide_or_part(spark):
     assert leaks(spark, texts, items=items[1:]) == {(0, 0), (1, 0)}
 
 
+def test_names_do_not_depend_on_what_stands_before(spark):
+    sum_, capital = "Tom has 5 apples. Tom gives Anna 3 of them. How many apples does he keep?", "What is the capital of France?"
+    texts = [
+        sum_.replace("Tom", "Ben"),
+        f"Answer this question\n{capital}",
+        f"so, {capital.lower()}",
+        "Paris is the capital of France.",
+        f"tell me {capital.replace('What', 'what')}",
+    ]
+    assert leaks(spark, texts, items=(sum_, capital)) == {(0, 0), (1, 1), (2, 1), (4, 1)}
+    assert leaks(spark, texts, items=(sum_, capital.replace("What", "what"))) == {(0, 0), (1, 1), (2, 1), (4, 1)}
+
+
 def test_short_empty_and_repeated_rows(spark):
     assert leaks(spark, ["one two", "one two three", None], items=("one two", "", None)) == {(0, 0)}
     assert leaks(spark, []) == set()
