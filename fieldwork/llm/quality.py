@@ -29,6 +29,13 @@ FEATURES = (
 BINS, PAIR_BINS = 48, 12
 ROUNDS, PAIR_ROUNDS, PAIRS = 150, 40, 6
 RATE = 0.15
+PIECE = 1 << 24
+
+
+def _compressed_size(raw: bytes) -> int:
+    """Bytes of ``raw`` after compression, of which only a piece is held at a time."""
+    packer, whole = zlib.compressobj(1), memoryview(raw)
+    return sum(len(packer.compress(whole[a : a + PIECE])) for a in range(0, len(raw), PIECE)) + len(packer.flush())
 
 
 def text_features(text: str) -> list[float]:
@@ -55,7 +62,7 @@ def text_features(text: str) -> list[float]:
         ends.total() / n,
         max(ends.values(), default=0) / n,
         n / (1 + text.count(".")),
-        len(zlib.compress(raw[: 1 << 24], 1)) / len(raw),
+        _compressed_size(raw) / len(raw),
         1 - len(set(lines)) / max(1, len(lines)),
         sum(len(w) < 3 for w in words) / n,
     ]

@@ -17,6 +17,11 @@ def texts(n):
     return [x for pair in zip(good, bad, strict=True) for x in pair]
 
 
+def test_compression_covers_the_whole_of_a_long_text():
+    at, part = quality.FEATURES.index("compression"), random.Random(3).randbytes(1 << 20).hex()
+    assert abs(quality.text_features(" ".join([part] * 20))[at] / quality.text_features(part)[at] - 1) < 0.01
+
+
 def test_held_out_accuracy(spark):
     docs = documents(spark, [*texts(300), None, ""])
     labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(400)] + [(None, 1, 0), (1, None, 0)], "doc_id long, quality int, toxic int")
