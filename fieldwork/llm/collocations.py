@@ -1,29 +1,35 @@
 """Phrases whose words occur together more often than chance, for every language of a corpus.
 
-Each task mines its share of the texts completely, with the support lowered in proportion to that
-share: a phrase that is frequent in the corpus reaches it in one share at least. The union of what is
-frequent somewhere goes into a filter of fixed size, and a second pass counts all that the filter lets
-through. As the filter lets through every candidate, these counts are exact.
+The texts are dealt into a few shards, and each is mined completely with the support lowered in
+proportion to its size: a phrase that is frequent in the corpus reaches that in one shard at least.
+Words come first, then pairs of them, then longer phrases, as these are made of frequent shorter ones. The
+union of what is frequent somewhere goes into a filter of fixed size, and a last pass counts all that the
+filter lets through. As the filter lets through every candidate, these counts are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldwork.llm.common import stored, table, text_of
+from fieldwork.llm.common import free_shuffles, stored, table, text_of
 
 SUPPORT = 100
 LONGEST = 5
 BEST = 2000
-SHARE = 1 << 26  # bytes of text that a task mines at once
+SHARDS = 8
+STEPS = ((1, 1), (2, 2), (3, LONGEST))  # lengths that are mined together
+SHARE = 1 << 25  # bytes of text in which a task counts at once
+SLICE = 1 << 21  # bytes of text that are cut into words at once
 FILTER_BITS = 27  # a full filter lets more phrases be counted, and changes no result
+BATCH = 1 << 16
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BREAK, SPACE = pa.scalar("\n", pa.large_string()), pa.scalar(" ", pa.large_string())
 TOTAL = ""  # stands for all words of a language; no phrase is empty
@@ -37,26 +43,27 @@ def words_of(texts: pa.Array) -> pa.DictionaryArray:
     return words.filter(pc.not_equal(words, pa.scalar("", pa.large_string()))).dictionary_encode()
 
 
-def shares(batches: Iterator[pa.RecordBatch], size: int = SHARE) -> Iterator[tuple[str, int, np.ndarray, pa.Array]]:
+def shares(batches: Iterator[pa.RecordBatch], size: int = SHARE) -> Iterator[tuple[str, np.ndarray, pa.Array]]:
     """The texts of a task in shares of one language each.
 
-    Yields the language, the bytes of its texts, and its words as places in a list, with that list.
-    The largest language held is given out whenever all texts held pass ``size`` bytes.
+    Yields the language and its words as places in a list, with that list. The largest language held
+    is given out whenever all texts held pass ``size`` bytes.
     """
     held: dict[str, list] = {}
     weight: dict[str, int] = {}
 
-    def release(lang: str) -> tuple[str, int, np.ndarray, pa.Array]:
+    def release(lang: str) -> tuple[str, np.ndarray, pa.Array]:
+        del weight[lang]
         words = pa.chunked_array(held.pop(lang)).unify_dictionaries()
-        return lang, weight.pop(lang), np.concatenate([c.indices.to_numpy() for c in words.chunks]), words.chunk(0).dictionary
+        return lang, np.concatenate([c.indices.to_numpy() for c in words.chunks]), words.chunk(0).dictionary
 
     for batch in batches:
         langs, texts = batch.column(0).dictionary_encode(), batch.column(1)
         codes, lengths = langs.indices.to_numpy(), pc.binary_length(texts).to_numpy()
         for code, lang in enumerate(langs.dictionary.to_pylist()):
             rows = np.flatnonzero(codes == code)
-            parts = np.cumsum(lengths[rows], dtype=np.int64) // size
-            for part in np.split(rows, np.flatnonzero(np.diff(parts)) + 1):
+            slices = np.cumsum(lengths[rows], dtype=np.int64) // SLICE
+            for part in np.split(rows, np.flatnonzero(np.diff(slices)) + 1):
                 held.setdefault(lang, []).append(words_of(texts.take(pa.array(part))))
                 weight[lang] = weight.get(lang, 0) + int(lengths[part].sum())
                 if sum(weight.values()) >= size:
@@ -73,53 +80,82 @@ def joined(near: np.ndarray, later: np.ndarray) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-def phrases(lang: str, ids: np.ndarray, words: pa.Array, support: int = 1, known: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Phrases of 1 to ``LONGEST`` words that occur ``support`` times, in the filter ``known`` if given.
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each distinct key, where that key comes first, and how often it comes.
+
+    As ``numpy.unique`` does, in half the memory.
+    """
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(keys) else order
+    del ordered
+    times = np.diff(np.append(starts, len(keys)))
+    numbers = np.empty(len(keys), np.int32)
+    numbers[order] = np.repeat(np.arange(len(starts), dtype=np.int32), times)
+    return numbers, order[starts], times
+
+
+def phrases(lang: str, ids: np.ndarray, words: pa.Array, known: np.ndarray, tested: int = LONGEST, longest: int = LONGEST) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Phrases of 1 to ``longest`` words; up to ``tested`` words, those that the filter ``known`` lets through.
 
     A longer phrase is tried only where both shorter ones in it were found. Yields, for each length,
     where every phrase first starts, how often it occurs, and its hash.
     """
     texts = words.to_numpy(zero_copy_only=False)
     word_hashes = joined(pd.util.hash_array(np.array([lang], object), categorize=False), pd.util.hash_array(texts, categorize=False))
-    at = np.flatnonzero((texts != "\n")[ids])  # where phrases of the present length start
-    code, hashes = ids[at].astype(np.int64), word_hashes[ids[at]]  # which phrase it is, and its hash
-    for length in range(1, LONGEST + 1):
-        if length > 1:
-            follows = np.flatnonzero(np.diff(at) == 1)
-            code = code[follows] * (int(code.max(initial=0)) + 1) + code[follows + 1]
-            at = at[follows]
-            hashes = joined(hashes[follows], word_hashes[ids[at + length - 1]])
-        if known is not None:
+    at = np.flatnonzero((texts != "\n")[ids]).astype(np.int32)  # where phrases of the present length start
+    keys, before, hashes = ids[at], None, None
+    for length in range(1, longest + 1):
+        number, first, times = numbered(keys)
+        last = word_hashes[ids[at[first] + length - 1]]
+        hashes = last if before is None else joined(hashes[before[first]], last)
+        if length <= tested:
             cell = hashes >> np.uint64(64 - FILTER_BITS)
-            hit = (known[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
-            at, code, hashes = at[hit], code[hit], hashes[hit]
-        _, first, code, times = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-        often = times >= support
-        yield length, at[first[often]], times[often], hashes[first[often]]
-        kept = often[code]
-        at, code, hashes = at[kept], code[kept], hashes[kept]
+            found = (known[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
+            here = found[number]
+            yield length, at[first[found]], times[found], hashes[found]
+            at, number = at[here], number[here]
+        else:
+            yield length, at[first], times, hashes
+        follows = np.flatnonzero(np.diff(at) == 1)
+        keys = number[follows].astype(np.int64) * len(times) + number[follows + 1]
+        at, before = at[follows], number[follows]
 
 
 def candidate_filter(rows: DataFrame, support: int) -> np.ndarray:
-    """Bits of the hashes of all phrases that are frequent in some share of the texts."""
-    weights = {r["lang"]: r["bytes"] for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()}
-
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-        for lang, weight, ids, words in shares(batches):
-            lowered = -(-support * weight // max(weights[lang], 1))
-            for _, _, _, hashes in phrases(lang, ids, words, max(lowered, 1)):
-                cell = hashes >> np.uint64(64 - FILTER_BITS)
-                np.bitwise_or.at(bits, cell >> np.uint64(6), np.uint64(1) << (cell & np.uint64(63)))
-        used = np.flatnonzero(bits)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(bits[used].view(np.int64))], ["place", "bits"])
-
-    found = rows.mapInArrow(mine, "place int, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
+    """Bits of the hashes of all phrases that are frequent in some shard."""
+    spark = rows.sparkSession
+    shard = F.pmod(F.spark_partition_id(), F.lit(SHARDS)).alias("shard")
+    sizes = {r["shard"]: r["bytes"] for r in rows.select(shard, F.octet_length("text").alias("bytes")).groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect()}
+    lowered = [max(1, -(-support * sizes.get(k, 0) // max(1, sum(sizes.values())))) for k in range(SHARDS)]
+    cell = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int))")
     known = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    known[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    for shortest, longest in STEPS:
+        mined = rows.mapInArrow(mine(spark.sparkContext.broadcast(known), shortest, longest), "hash long, times int")
+        counted = mined.select(shard, "hash", "times").repartition("hash").groupBy("shard", "hash").agg(F.sum("times").alias("times"))
+        here = F.col("times") >= F.element_at(F.array(*map(F.lit, lowered)), F.col("shard") + 1)
+        # Phrases that all shards together hold too rarely need no second look.
+        frequent = counted.groupBy("hash").agg(F.max(here).alias("somewhere"), F.sum("times").alias("times")).where(F.col("somewhere") & (F.col("times") >= support))
+        found = frequent.groupBy(F.shiftright(cell, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        known = known.copy()
+        known[found["place"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
+        free_shuffles(spark)
     return known
 
 
+def mine(known: Broadcast, shortest: int, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the phrases of ``shortest`` to ``longest`` words in a task, by hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in shares(batches):
+            for length, _, times, hashes in phrases(*share, known.value, shortest - 1, longest):
+                for k in range(0, len(times) if length >= shortest else 0, BATCH):
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes[k : k + BATCH].view(np.int64)), pa.array(times[k : k + BATCH].astype(np.int32))], ["hash", "times"])
+
+    return count
+
+
 def phrase_counts(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
     """``lang``, ``phrase``, its number of ``words`` and of ``times``, where that is ``support`` or more.
 
@@ -130,21 +166,21 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = rows.coalesce(max(spark.sparkContext.defaultParallelism, size // SHARE))
     known = spark.sparkContext.broadcast(candidate_filter(rows, support))
+    names = ["lang", "phrase", "words", "times"]
+
+    def batch(lang: str, texts: pa.Array, length: int, times: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(times)), texts.cast(pa.string()), pa.array(np.full(len(times), length, np.int32)), pa.array(times.astype(np.int64))], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, _, ids, words in shares(batches):
-            total = len(ids) - int(pc.sum(pc.equal(words.take(pa.array(ids)), BREAK)).as_py() or 0)
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([TOTAL]), pa.array([0], pa.int32()), pa.array([total], pa.int64())], names)
-            for length, first, times, _ in phrases(lang, ids, words, known=known.value):
-                for part in range(0, len(first), 1 << 16):
-                    at = first[part : part + (1 << 16)]
-                    text = pc.binary_join_element_wise(*(words.take(pa.array(ids[at + k])) for k in range(length)), SPACE) if length > 1 else words.take(pa.array(ids[at]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(at)), text.cast(pa.string()), pa.array(np.full(len(at), length, np.int32)), pa.array(times[part : part + (1 << 16)].astype(np.int64))],
-                        names,
-                    )
+        for lang, ids, words in shares(batches):
+            breaks = pc.index(words, BREAK).as_py()
+            yield batch(lang, pa.array([TOTAL]), 0, np.array([np.count_nonzero(ids != breaks)]))
+            for length, first, times, _ in phrases(lang, ids, words, known.value):
+                for k in range(0, len(first), BATCH):
+                    at = first[k : k + BATCH]
+                    parts = [words.take(pa.array(ids[at + place])) for place in range(length)]
+                    yield batch(lang, pc.binary_join_element_wise(*parts, SPACE), length, times[k : k + BATCH])
 
-    names = ["lang", "phrase", "words", "times"]
     counted = rows.mapInArrow(count, "lang string, phrase string, words int, times long")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times")).where((F.col("times") >= support) | (F.col("phrase") == TOTAL))
 
