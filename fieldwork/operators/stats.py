@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -245,3 +245,34 @@ def pairwise_correlation(df: DataFrame, key: str, period: str, periods: Sequence
         .drop("_drop")
         .orderBy(F.col("corr").desc(), f"{key}1", f"{key}2")
     )
+
+
+INTEGER = "^-?(0|[1-9][0-9]{0,17})$"
+NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
+def field_types(df: DataFrame, fields: Column) -> DataFrame:
+    """What the fields of unnamed records hold, by position from 0 to the last that any record has.
+
+    ``fields`` is an array of text. Every task types its own values, and the types of all tasks are
+    merged: ``bigint`` if all values are integers of up to 18 digits, ``double`` if all are numbers, else
+    ``string``; NULL without values. ``n_missing`` counts records in which the field is absent or empty,
+    ``example_text`` is the smallest value that is no number. Numbers with needless leading zeros are text.
+    """
+    value = F.when(F.col("value") != "", F.col("value"))
+    merged = (
+        df.select(F.posexplode(fields).alias("position", "value"))
+        .select("position", value.alias("value"), value.rlike(INTEGER).alias("integer"), value.rlike(NUMBER).alias("number"))
+        .groupBy("position")
+        .agg(
+            F.count(F.lit(1)).alias("present"),
+            F.count("value").alias("n_values"),
+            F.count_if("integer").alias("n_integers"),
+            F.count_if(~F.col("number")).alias("n_text"),
+            F.min(F.when(~F.col("number"), F.col("value"))).alias("example_text"),
+        )
+    )
+    # Every record has a first field, so the highest count is that of the records.
+    records = F.max("present").over(Window.partitionBy())
+    kind = F.when(F.col("n_values") == 0, None).when(F.col("n_text") > 0, "string").when(F.col("n_integers") == F.col("n_values"), "bigint").otherwise("double")
+    return merged.select("position", kind.alias("inferred_type"), "n_values", (records - F.col("n_values")).alias("n_missing"), "n_text", "example_text")

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions import initial_shard
-from fieldwork.operators.stats import max_by_key
+from fieldwork.operators.stats import field_types, max_by_key
 from fieldwork.session import job_folder, materialize
 from fieldwork.sources.sinks import write_delimited, write_sorted_shards
 from fieldwork.sources.tables import read_table
-from fieldwork.sources.text import parse_songs, song_reason
+from fieldwork.sources.text import parse_songs, song_reason, split_quoted
 
 
 def parsed_songs(lines: DataFrame) -> DataFrame:
@@ -27,6 +27,11 @@ def parse_song_lines(spark: SparkSession, root: str) -> DataFrame:
     return parsed_songs(read_table(spark, root, "song_lines"))
 
 
+def catalogue_field_types(spark: SparkSession, root: str) -> DataFrame:
+    """Type, gaps and contradicting values of each of the catalogue's unnamed fields."""
+    return field_types(read_table(spark, root, "song_lines"), split_quoted(F.coalesce("line", F.lit(""))))
+
+
 def songs_between(lines: DataFrame, lo: int = 2000, hi: int = 2010) -> DataFrame:
     """Title, artist and duration of records released in [lo, hi]; map-only, no shuffle."""
     return parse_songs(lines).filter(F.col("year").between(lo, hi)).select("title", "artist", "duration")

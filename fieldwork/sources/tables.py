@@ -8,6 +8,7 @@ a job selects (``ReadSchema`` in ``explain``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldwork.session import table_path
@@ -140,6 +141,28 @@ def read_published_csv(spark: SparkSession, path: str, schema: T.StructType) ->
     return read_csv(spark, path, schema, **PUBLISHED_CSV)
 
 
+def read_damaged_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headered CSV as ``read_published_csv`` reads it, which keeps damaged records instead of failing.
+
+    A damaged record has NULL in all columns of ``schema``; ``reason`` says what is wrong (``short_record``,
+    ``long_record``, or ``bad_value`` for a value that does not fit its type) and ``raw_record`` is its text.
+    Both are NULL for good records.
+    """
+    raw, names = "raw_record", [f.name for f in schema.fields]
+    wanted = T.StructType([*schema.fields, T.StructField(raw, T.StringType())])
+    rows = read_csv(spark, path, wanted, **PUBLISHED_CSV | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": raw})
+    separators = F.regexp_count(F.regexp_replace(raw, '"[^"]*+"', ""), F.lit(","))
+    reason = (
+        F.when(F.col(raw).isNull(), F.lit(None))
+        .when(separators < len(names) - 1, "short_record")
+        .when(separators > len(names) - 1, "long_record")
+        .otherwise("bad_value")
+    )
+    # The reader only tests the columns that a query uses, so the reason has to use them all; the condition always holds.
+    used = F.when(F.pmod(F.hash(*names), F.lit(1)) == 0, reason)
+    return rows.select(*(F.when(F.col(raw).isNull(), F.col(c)).alias(c) for c in names), used.alias("reason"), raw)
+
+
 def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
     """Headered CSV with inferred column types (costs an extra pass over the file)."""
     return spark.read.option("header", True).option("inferSchema", True).options(**options).csv(path)

@@ -132,6 +132,19 @@ def parse_quoted_csv(lines: DataFrame, schema: T.StructType, header_first_field:
     return lines.select(F.from_csv(F.col(line), ddl, {"escape": '"', "mode": "PERMISSIVE"}).alias("r")).select("r.*")
 
 
+def split_quoted(line: Column, sep: str = ",") -> Column:
+    """Fields of a line, cut at each separator that an even number of double quotes follows.
+
+    Blanks around a field go, then one enclosing pair of quotes. Runs through the line once, however
+    many fields it has.
+    """
+    between = F.split(line, '"')
+    # An even number of quotes follows the parts that are an even number of parts from the end.
+    marked = F.transform(between, lambda part, i: F.when((F.size(between) - 1 - i) % 2 == 0, F.replace(part, F.lit(sep), F.lit("\n"))).otherwise(part))
+    fields = F.transform(F.split(F.array_join(marked, '"'), "\n"), lambda f: F.trim(f))
+    return F.transform(fields, lambda f: F.when(f.rlike('(?s)^".*"$') & (F.length(f) > 1), F.substring(f, F.lit(2), F.length(f) - 2)).otherwise(f))
+
+
 def lines_of(df: DataFrame, cols: Sequence[str], sep: str = "\t") -> DataFrame:
     """Render rows as separator-joined text lines (NULL fields become empty)."""
     return df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]).alias("value"))
