@@ -247,6 +247,50 @@ def pairwise_correlation(df: DataFrame, key: str, period: str, periods: Sequence
     )
 
 
+def strongest_pairs(df: DataFrame, key: str, period: str, periods: Sequence[object], k: int) -> DataFrame:
+    """The ``k`` pairs of ``pairwise_correlation`` with the highest r, without comparing all pairs.
+
+    Scaled to length 1, two series lie closer the higher their r. Neighbours in one coordinate give ``k``
+    pairs that show how far apart the best can be at most; then only series in adjoining cells of that width
+    are compared. Equal r are recognised on exact integers and ordered by key. Output as there, with ``rank``.
+    """
+    series, size = period_series(df, key, period, periods), len(periods)
+    spread = F.sqrt((size * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double") * size)
+    scaled = series.where(size * F.col("sxx") != F.col("sx") * F.col("sx")).select(
+        "*", *((size * F.col(f"n{i}") - F.col("sx").cast("double")) / spread for i in range(size))
+    ).toDF(*series.columns, *(f"u{i}" for i in range(size)))
+    scaled = scaled.checkpoint()
+    r, drop = series_pair_corr(size)
+    side = lambda n: F.struct(*(F.col(c).alias(f"{c}{n}") for c in series.columns))
+
+    # Any k pairs will do here; the closer they lie, the fewer pairs are compared below.
+    rough = [F.round(f"u{i}", 0) for i in range(size)]
+    near = Window.partitionBy(*rough).orderBy("u0", key)
+    later = F.array(*(F.lead("b", step).over(near) for step in range(1, 9)))
+    chained = scaled.withColumn("b", side(2)).withColumn("later", later).select(side(1).alias("a"), F.explode("later").alias("b"))
+    known = chained.where("b is not null").select("a.*", "b.*").where(~drop).select(r.alias("r")).orderBy(F.desc("r")).limit(k).agg(F.count("r"), F.min("r")).first()
+    width = ((2 - 2 * known[1]) ** 0.5 if known[0] == k else 2.0) + 1e-6
+
+    cells = [F.floor(F.col(f"u{i}") / width) for i in range(min(size, 3))]
+    around = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    left = scaled.select(side(1).alias("a"), *(c.alias(f"cell{i}") for i, c in enumerate(cells)))
+    right = scaled.select(side(2).alias("b"), *(c.alias(f"cell{i}") for i, c in enumerate(cells)))
+    for i in range(len(cells)):
+        right = right.withColumn("step", F.explode(around)).withColumn(f"cell{i}", F.col(f"cell{i}") + F.col("step")).drop("step")
+    pairs = left.join(right, [f"cell{i}" for i in range(len(cells))]).where(F.col(f"a.{key}1") > F.col(f"b.{key}2")).select("a.*", "b.*").where(~drop)
+
+    # r squared to 36 digits, as two whole numbers; more than two different fractions of such counts need to differ.
+    product = sum((F.col(f"n{i}1").cast(_EXACT) * F.col(f"n{i}2") for i in range(1, size)), F.col("n01").cast(_EXACT) * F.col("n02"))
+    whole = lambda c: c.cast(_EXACT)
+    c = whole(size * product - F.col("sx1") * F.col("sx2"))
+    v = whole(whole(size * F.col("sxx1") - F.col("sx1") * F.col("sx1")) * whole(size * F.col("sxx2") - F.col("sx2") * F.col("sx2")))
+    exact = pairs.select(f"{key}1", f"{key}2", r.alias("corr"), F.signum(c).cast("int").alias("sign"), whole(c * c * F.lit(10**18)).alias("top"), v.alias("v"))
+    exact = exact.withColumns({"high": F.expr("sign * (top div v)"), "low": F.expr("sign * (cast((top % v) * 1000000000000000000BD as decimal(38,0)) div v)")})
+    best = exact.orderBy(F.desc("high"), F.desc("low"), f"{key}1", f"{key}2").limit(k)
+    order = Window.partitionBy().orderBy(F.desc("high"), F.desc("low"), f"{key}1", f"{key}2")
+    return best.select(F.row_number().over(order).alias("rank"), f"{key}1", f"{key}2", "corr")
+
+
 INTEGER = "^-?(0|[1-9][0-9]{0,17})$"
 NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 

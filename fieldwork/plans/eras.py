@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldwork.operators.stats import annualised_count, pairwise_correlation, period_series, series_pair_corr
-from fieldwork.session import job_folder, materialize
+from fieldwork.operators.stats import annualised_count, pairwise_correlation, period_series, series_pair_corr, strongest_pairs
+from fieldwork.session import checkpoint_root, job_folder, materialize
 from fieldwork.sources.sinks import write_csv
 from fieldwork.sources.tables import read_table
 
@@ -283,6 +283,16 @@ def adjacent_correlated_beats(spark: SparkSession, root: str) -> DataFrame:
     return adjacent_correlations(read_table(spark, root, "incidents"), read_table(spark, root, "beat_adjacency"))
 
 
+def top_correlated_beats(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """The ``k`` pairs of beats whose yearly counts move most alike, and whether they share a boundary."""
+    checkpoint_root(spark)
+    pairs = strongest_pairs(read_table(spark, root, "incidents"), "beat", "year", CORRELATION_YEARS, k)
+    listed = read_table(spark, root, "beat_adjacency").select(
+        F.greatest("beat", "neighbor_beat").alias("beat1"), F.least("beat", "neighbor_beat").alias("beat2"), F.lit(True).alias("adjacent")
+    )
+    return pairs.join(listed.distinct(), ["beat1", "beat2"], "left").select("rank", "beat1", "beat2", "corr", F.coalesce("adjacent", F.lit(False)).alias("adjacent"))
+
+
 _SERIES_SQL = """
 s AS (
   SELECT beat,
@@ -315,3 +325,15 @@ SELECT beat, neighbor_beat, c::DOUBLE / sqrt(v1::DOUBLE * v2::DOUBLE) AS corr, s
 WHERE v1 <> 0 AND v2 <> 0 AND NOT (c > 0 AND c*c = v1*v2)
 ORDER BY corr DESC, beat, neighbor_beat
 """
+
+# Two different correlations of such counts are further apart than the 36 digits kept here.
+TOP_CORRELATED_BEATS_SQL = f"""
+WITH {_SERIES_SQL},
+p AS (SELECT a.beat AS beat1, b.beat AS beat2, {_PAIR_SQL} FROM m a JOIN m b ON a.beat > b.beat),
+q AS (SELECT *, c::DOUBLE / sqrt(v1::DOUBLE * v2::DOUBLE) AS corr, sign(c) * (c*c*1000000000000000000 // (v1*v2)) AS high,
+        sign(c) * ((c*c*1000000000000000000 % (v1*v2)) * 1000000000000000000 // (v1*v2)) AS low
+      FROM p WHERE v1 <> 0 AND v2 <> 0 AND NOT (c > 0 AND c*c = v1*v2)),
+r AS (SELECT row_number() OVER (ORDER BY high DESC, low DESC, beat1, beat2)::INT AS rank, beat1, beat2, corr FROM q)
+SELECT r.*, EXISTS (SELECT 1 FROM beat_adjacency x WHERE (x.beat, x.neighbor_beat) IN ((beat1, beat2), (beat2, beat1))) AS adjacent
+FROM r WHERE rank <= 50
+"""

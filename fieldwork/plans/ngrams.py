@@ -122,3 +122,7 @@ PARSE_NGRAM_LINES_SQL = f"""
 WITH {_TOKENS_SQL}
 SELECT tok[1:n - 3] AS words, year, volumes FROM p WHERE n IN (4, 5) AND volumes IS NOT NULL
 """
+
+NGRAM_STATISTICS_SQL = NGRAM_SUBSTRING_MEAN_SQL.replace(
+    "avg(volumes) AS avg_volumes", "count(*) AS n_values, avg(volumes) AS avg_volumes, stddev_pop(volumes) AS stddev_volumes"
+)

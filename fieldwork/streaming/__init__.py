@@ -8,12 +8,14 @@ so a replayed batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldwork.session import table_path
-from fieldwork.sources.sinks import read_written
+from fieldwork.sources.sinks import read_written, remove_version, version_path, versions
 from fieldwork.sources.tables import SCHEMAS
 
 
@@ -35,6 +37,35 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     return stream_files(spark, f"{folder}/[{file[0]}]{file[1:]}", SCHEMAS[name], max_files)
 
 
+def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Lines of the text files arriving in folder ``path`` as a stream, in a ``line`` column."""
+    reader = spark.readStream if max_files is None else spark.readStream.option("maxFilesPerTrigger", max_files)
+    return reader.text(path).withColumnRenamed("value", "line")
+
+
+def newest_version(spark: SparkSession, folder: str, schema: T.StructType, below: int | None = None) -> DataFrame:
+    """The newest complete version of a table kept in ``folder``, empty as long as it has none."""
+    done = [v for v in versions(spark, folder) if below is None or v < below]
+    return spark.read.schema(schema).parquet(version_path(folder, done[-1])) if done else spark.createDataFrame([], schema)
+
+
+def version_writer(spark: SparkSession, folder: str, schema: T.StructType, fold: Callable[[DataFrame, DataFrame], DataFrame]):
+    """``foreachBatch`` function that keeps a small table current without reading earlier rows again.
+
+    ``fold`` makes the next version from the one before and the rows of a batch. A batch replayed after a
+    restart starts from the same version again, so nothing counts twice. Of the versions written, two stay.
+    """
+    written: list[int] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fold(newest_version(spark, folder, schema, batch_id), batch).write.mode("overwrite").parquet(version_path(folder, batch_id))
+        written.append(batch_id)
+        while len(written) > 2:
+            remove_version(spark, folder, written.pop(0))
+
+    return write
+
+
 def changelog_writer(out_dir: str):
     """``foreachBatch`` function appending each batch's updated rows under
     ``batch=<id>``; a replayed batch overwrites its own folder."""

@@ -24,11 +24,11 @@ from fieldwork.plans.incidents import (
     typed_rows,
     with_event_time,
 )
-from fieldwork.plans.weekly import weekly_counts
+from fieldwork.plans.weekly import LAG_COLUMNS, lag_features, weekly_counts
 from fieldwork.session import job_folder
 from fieldwork.sources.sinks import read_written, remove_version, version_path, versions
 from fieldwork.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_table
-from fieldwork.streaming import changelog_writer, latest_rows, run_until_caught_up, stream_table
+from fieldwork.streaming import changelog_writer, latest_rows, newest_version, run_until_caught_up, stream_table, version_writer
 
 HOUR_COUNTS_SCHEMA = T.StructType([T.StructField("hour", T.StringType()), T.StructField("n", T.LongType())])
 WEEK_COUNTS_SCHEMA = T.StructType(
@@ -39,6 +39,9 @@ WEEK_COUNTS_SCHEMA = T.StructType(
         T.StructField("n", T.LongType()),
     ]
 )
+LAG_FEATURES_SCHEMA = T.StructType(
+    [*WEEK_COUNTS_SCHEMA.fields[:3], T.StructField("label", T.LongType()), *(T.StructField(c, T.LongType()) for c in LAG_COLUMNS)]
+)
 
 
 # --- continuous load --------------------------------------------------------------
@@ -174,6 +177,31 @@ def stream_weekly_beat_counts(spark: SparkSession, root: str, folder: str | None
     return run_weekly_counts(spark, rows, f"{folder}/counts", f"{folder}/checkpoint")
 
 
+# --- live lag features -----------------------------------------------------------------------
+
+
+def fold_lag_features(before: DataFrame, batch: DataFrame) -> DataFrame:
+    """Lag features after ``batch``: late rows raise their own week, and a new week moves the lags of later ones."""
+    counts = before.select("beat", "year", "week", F.col("label").alias("n")).unionByName(weekly_counts(batch))
+    return lag_features(counts.groupBy("beat", "year", "week").agg(F.sum("n").alias("n")))
+
+
+def run_lag_features(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    """Keep the weekly forecast's inputs current; each batch publishes them below ``folder``/features.
+
+    What is kept has one row per beat and week, whatever the number of incidents.
+    """
+    writer = version_writer(spark, f"{folder}/features", LAG_FEATURES_SCHEMA, fold_lag_features)
+    run_until_caught_up(rows.writeStream.foreachBatch(writer), f"{folder}/checkpoint")
+    return newest_version(spark, f"{folder}/features", LAG_FEATURES_SCHEMA)
+
+
+def stream_weekly_lag_features(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Lag features over both extracts as they arrive; a run with the same ``folder`` resumes where the last one stopped."""
+    rows = stream_table(spark, root, "incidents").unionByName(stream_table(spark, root, "incident_updates"))
+    return run_lag_features(spark, rows, folder or job_folder(spark, "stream_weekly_lag_features"))
+
+
 # --- live row counts -------------------------------------------------------------------------
 
 
