@@ -4,7 +4,8 @@ Numbers, names and units become typed placeholders, token for token. Windows of
 templates are joined by hash. A window counts only where its values agree with the rest of the
 passage, as they do when a question is only re-parameterised: what an item says twice has one value
 in the document as well. Different values may become equal, and equal numbers of different things
-("2 apples and 2 pears") may become different.
+("2 apples and 2 pears") may become different. A window of nothing but values says no more than any other
+row of numbers or names does, so it counts only where all its values are those of the item.
 """
 
 from __future__ import annotations
@@ -129,6 +130,13 @@ def _agreeing(places: Column, slots: Column, window: int) -> Column:
     return F.get(F.transform(found, lambda c: F.filter(places, lambda p: ~F.exists(c, lambda x: x.between(p, p + window - 1)))), F.lit(0))
 
 
+def _telling(places: Column, slots: Column, template: Column, window: int) -> Column:
+    """The windows at ``places`` that hold a word besides values, or whose values are those of the item."""
+    word = lambda p: F.exists(F.slice(template, p + 1, window), lambda t: ~t.isin(NUMBER, NAME, UNIT))
+    other = lambda p: F.exists(slots, lambda s: s["place"].between(p, p + window - 1) & (s["item"] != s["doc"]))
+    return F.filter(places, lambda p: word(p) | ~other(p))
+
+
 def contaminated_rows(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:
     """The row key of each document that holds a benchmark item, with ``item_id`` and ``coverage``."""
     items = stored(_benchmark_tokens(benchmark), "benchmark_items")
@@ -174,6 +182,7 @@ def contaminated_rows(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     )
     return (
         lines.withColumn("slots", slots)
+        .withColumn("places", _telling(F.col("places"), F.col("slots"), F.col("item_template"), window))
         .withColumn("places", _agreeing(F.col("places"), F.col("slots"), window))
         .groupBy(*ROW_KEY, "item", "item_id", "windows")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"))

@@ -61,3 +61,12 @@ def test_short_empty_and_repeated_rows(spark):
     assert leaks(spark, ["one two", "one two three", None], items=("one two", "", None)) == {(0, 0)}
     assert leaks(spark, []) == set()
     assert leaks(spark, ["x"], items=()) == set()
+
+
+def test_rows_of_numbers_are_only_found_with_equal_numbers(spark):
+    item = "1 2 3 4 5 6 7 8 9 10 11 12"
+    texts = [f"table: {item} end", "907 14 62 33 81 5 77 20 41 18 96 50 3 12", "2 3 4 5 6 7 8 9 10 11 12 13", "Rio Oslo Bern Lima Kyiv Doha Rome Baku"]
+    # The third text has eleven of the twelve numbers in their order: 7 of 8 windows.
+    assert leaks(spark, texts, items=(item, "Ann Bob Cid Dan Eve Fay Guy Hal")) == {(0, 0), (2, 0)}
+    mixed = "continue the row 3 6 9 12 15 18 and give the next number"
+    assert leaks(spark, [f"so {mixed}", "4 8 12 16 20 24"], items=(mixed,)) == {(0, 0)}
