@@ -1,8 +1,9 @@
-"""Personal data in texts: fixed formats, and identifiers found through the cues that stand before them.
+"""Personal data in texts: fixed formats, and identifiers found through the words around them.
 
-Values of known form are the seeds. The cues before them ("password=", "account: ") and the values
-behind each cue form a graph; scores pass between both sides until cues that mostly lead to
-identifiers stand out. Their other values are identifiers as well, whatever they look like.
+Values of known form are the seeds, and so are values behind a few telling words ("pin", "account").
+The one to three words before and after each value are its patterns. Patterns and values form a graph:
+a pattern around mostly known values is trusted, its other values become known, and these make further
+patterns trusted. What stands in a trusted pattern is an identifier, whatever it looks like.
 """
 
 from __future__ import annotations
@@ -21,44 +22,56 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone", "cued")
 
-CUE = r"[\p{L}_-]{2,40}+ ?[=:#] ?[\"']?"
-CUED = CUE + r"[^\s\"',;]{6,}+"
-SEED = r"^(?=[^A-Za-z]*+[A-Za-z])(?=[^0-9]*+[0-9])[A-Za-z0-9+/_-]{16,}+$"
+# A possible identifier: a phone number, a word with a digit in it and the groups of digits behind it, or what follows = : #.
+PART = r"[^\s\"',;=:#()<>]"
+VALUE = rf"{PHONE}|(?<![^\s=:#\"'(])(?:(?={PART}{{0,64}}[0-9]){PART}{{4,}}+|[0-9]{{2,}}+(?= [0-9]{{2}}))(?:[ ][0-9]{{2,}}+)*+|(?<=[\p{{L}}_-] ?[=:#] ?[\"']?){PART}{{6,}}+"
+SEED = r"^(?=[^A-Za-z]*+[A-Za-z])(?=[^0-9]*+[0-9])[A-Za-z0-9+/_-]{16,}+$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
+TELLING = ("account", "iban", "passport", "password", "pin", "ssn")
+WORDS = r"[^\p{L}\p{N}]+"
+LONGEST = 3
 ROUNDS = 3
 MIN_VALUES = 3
-MIN_SCORE = 0.5
+MIN_SHARE = 0.5
+BLOCK = 256
+SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
-def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
-    """Matches of ``pattern`` as (start, kind, end, value), counted in code points; ``keep`` tests a value."""
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def _located(text: Column, pattern: str) -> Column:
+    """Matches of ``pattern`` as (start, end, value, before, after), counted in code points.
+
+    Positions are added up in blocks, so that a text with many matches does not copy all earlier ones
+    for each. ``before`` and ``after`` are the text next to a match, up to the next match.
+    """
+    none = F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string,after:string>>)")
     between = F.split(text, pattern, -1)
-    empty = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")
-    walked = F.aggregate(
-        F.arrays_zip(hits.alias("hit"), between.alias("gap")),
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda a, x: F.struct(
-            (a["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["hit"]), F.lit(0))).alias("at"),
-            F.when(
-                x["hit"].isNotNull(),
-                F.concat(
-                    a["spans"],
-                    F.array(
-                        F.struct(
-                            (a["at"] + F.length(x["gap"])).alias("start"),
-                            F.lit(kind).alias("kind"),
-                            (a["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("end"),
-                            x["hit"].alias("value"),
-                        )
-                    ),
-                ),
-            )
-            .otherwise(a["spans"])
-            .alias("spans"),
-        ),
-        lambda a: a["spans"],
-    )
-    return F.when(text.rlike(pattern), F.filter(walked, lambda s: keep(s["value"]))).otherwise(empty)
+    pieces = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"), between.alias("gap"), F.slice(between, 2, F.lit(2**31 - 1)).alias("next"))
+
+    def step(a: Column, x: Column) -> Column:
+        start = a["at"] + F.length(x["gap"])
+        end = start + F.length(x["hit"])
+        span = F.struct(start.alias("start"), end.alias("end"), x["hit"].alias("value"), F.right(x["gap"], F.lit(99)).alias("before"), F.left(x["next"], F.lit(99)).alias("after"))
+        return F.struct(end.alias("at"), F.concat(a["spans"], F.array(span)).alias("spans"))
+
+    def walked(pieces: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK).cast("int"))
+        return F.aggregate(
+            blocks,
+            F.array(F.struct(F.lit(0).alias("at"), none.alias("spans"))),
+            lambda done, b: F.concat(
+                done, F.array(F.aggregate(F.slice(pieces, b * BLOCK + 1, F.lit(BLOCK)), F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("spans")), step))
+            ),
+            lambda done: F.flatten(F.transform(done, lambda d: d["spans"])),
+        )
+
+    # The array of one element makes the matches a variable, found once and not for every block.
+    found = F.element_at(F.transform(F.array(F.filter(pieces, lambda x: x["hit"].isNotNull())), walked), 1)
+    return F.when(text.rlike(pattern), found).otherwise(none)
+
+
+def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
+    """Matches of ``pattern`` as (start, kind, end, value); ``keep`` tests a value."""
+    kept = F.filter(_located(text, pattern), lambda s: keep(s["value"]))
+    return F.transform(kept, lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
 
 
 def _digits(value: Column) -> Column:
@@ -81,64 +94,84 @@ def fixed_formats(text: Column) -> dict[str, Column]:
     }
 
 
-def trusted_cues(cued: DataFrame, rounds: int = ROUNDS, min_values: int = MIN_VALUES, min_score: float = MIN_SCORE) -> DataFrame:
-    """Cues whose values are mostly identifiers.
+def known_form(value: Column) -> Column:
+    """Whether ``value`` looks like an identifier by itself."""
+    card = value.rlike(f"^{CARD}$") & _luhn(value)
+    return value.rlike(f"{SEED}|^{EMAIL}$|^{BYTE}(?:\\.{BYTE}){{3}}$|^{PHONE}$") | card
 
-    ``cued`` holds ``cue``, ``value`` and ``seed`` (whether the value has a known form). A cue scores
-    the mean of its distinct values, a value that is no seed the mean of its cues; this is repeated
-    ``rounds`` times. Cues with fewer than ``min_values`` distinct values prove nothing.
+
+def _patterns(before: Column, after: Column) -> Column:
+    """One to three words before a value, and after it, with ``_`` in its place."""
+    tidy = lambda c: F.regexp_replace(F.lower(c), "[\"'()]", "")
+    words = lambda c: F.filter(F.split(c, r"\s+"), lambda w: w != "")
+    left, right = words(F.regexp_replace(tidy(before), r"\s*[=:#]\s*$", ":")), words(tidy(after))
+    sides = [F.when(F.size(left) >= k, F.concat(F.array_join(F.slice(left, -k, k), " "), F.lit(" _"))) for k in range(1, LONGEST + 1)]
+    sides += [F.when(F.size(right) >= k, F.concat(F.lit("_ "), F.array_join(F.slice(right, 1, k), " "))) for k in range(1, LONGEST + 1)]
+    return F.array_compact(F.array(*sides))
+
+
+def trusted_patterns(found: DataFrame, word_counts: DataFrame, rounds: int = ROUNDS, min_values: int = MIN_VALUES, min_share: float = MIN_SHARE) -> DataFrame:
+    """Patterns around identifiers.
+
+    ``found`` holds ``pattern``, ``value`` and ``seed`` for every value in a text, ``word_counts`` each
+    ``word`` of the corpus and its ``times``. A pattern is trusted if ``min_share`` of its distinct
+    values, ``min_values`` or more, are known, and if its rarest word stands next to a value in
+    ``min_share`` of its places: "the" precedes many numbers, but mostly other words. Patterns that end
+    in = : or # need no such proof. Values in trusted patterns are known in the next of ``rounds``.
     """
-    edges = stored(cued.groupBy("cue", "value").agg(F.max("seed").alias("seed")), "cue_values")
-    values = edges.select("value", F.col("seed").cast("double").alias("score")).distinct()
+    edges = found.groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.count(F.lit(1)).alias("times"))
+    proven = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("values"), F.sum("times").alias("times")).where(F.col("values") >= min_values)
+    marked = F.col("pattern").endswith(": _")
+    rarest = (
+        proven.where(~marked)
+        .select("pattern", F.col("times").alias("here"), F.explode(F.array_distinct(F.split("pattern", WORDS))).alias("word"))
+        .join(word_counts, "word")
+        .groupBy("pattern", "here")
+        .agg(F.min("times").alias("times"))
+        .where(F.col("here") >= min_share * F.col("times"))
+    )
+    usable = rarest.select("pattern").union(proven.where(marked).select("pattern"))
+    edges = stored(edges.join(usable, "pattern").select("pattern", "value", "seed"), "pattern_values")
     for _ in range(rounds):
-        cues = edges.join(values, "value").groupBy("cue").agg(F.avg("score").alias("cue_score"), F.count(F.lit(1)).alias("values"))
-        cues = stored(cues.where(F.col("values") >= min_values), "cue_scores")
-        values = (
-            edges.join(cues, "cue", "left")
-            .groupBy("value")
-            .agg(F.when(F.max("seed"), 1.0).otherwise(F.avg(F.coalesce("cue_score", F.lit(0.0)))).alias("score"))
-        )
-    return cues.where(F.col("cue_score") >= min_score).select("cue")
+        trusted = stored(edges.groupBy("pattern").agg(F.avg(F.col("seed").cast("double")).alias("share")).where(F.col("share") >= min_share), "trusted_patterns")
+        learned = edges.join(trusted, "pattern").select("value").distinct().withColumn("learned", F.lit(True))
+        edges = edges.join(learned, "value", "left").select("pattern", "value", (F.col("seed") | F.col("learned").isNotNull()).alias("seed"))
+    return trusted.select("pattern")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """All personal data of each row of ``docs``.
 
     Returns ``doc_id``, ``base`` (spans of e-mail addresses, IP addresses, payment cards and phone
-    numbers) and ``cued`` (further identifiers, found by their cues, that overlap none of these).
-    A span is (start, kind, end, value); positions count code points, ``kind`` is a place in
+    numbers) and ``cued`` (further identifiers, found by the words around them, that overlap none of
+    these). A span is (start, kind, end, value); positions count code points, ``kind`` is a place in
     ``KINDS``. Null and empty texts hold none; each of several equal rows gets its own result.
     """
-    text = text_of(docs)
-    rows = docs.select(docs["doc_id"], *row_key(docs), text.alias("text"))
-    found = rows.select(
-        "doc_id", *ROW_KEY, *(c.alias(k) for k, c in fixed_formats(F.col("text")).items()), _spans(F.col("text"), CUED, 4, lambda v: F.lit(True)).alias("cues")
-    )
-    found = stored(found.select("doc_id", *ROW_KEY, F.concat("email", "ip", "card", "phone").alias("base"), "cues"), "fixed_formats")
-    cued = (
-        found.where(F.size("cues") > 0)
-        .select(*ROW_KEY, "base", F.explode("cues").alias("c"))
-        .withColumn("cue", F.regexp_extract("c.value", f"^{CUE}", 0))
-        .select(
-            *ROW_KEY,
-            F.lower(F.regexp_replace("cue", "[ \"']", "")).alias("cue"),
-            (F.col("c.start") + F.length("cue")).alias("start"),
-            F.col("c.end").alias("end"),
-            F.expr("substring(c.value, length(cue) + 1)").alias("value"),
-            "base",
-        )
-        .withColumn("known", F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start"))))
-        .withColumn("seed", F.col("known") | F.col("value").rlike(SEED))
+    rows = docs.select(docs["doc_id"], *row_key(docs), text_of(docs).alias("text"))
+    formats = [c.alias(k) for k, c in fixed_formats(F.col("text")).items()]
+    found = rows.select("doc_id", *ROW_KEY, *formats, _located(F.col("text"), VALUE).alias("values"))
+    found = stored(found.select("doc_id", *ROW_KEY, F.concat("email", "ip", "card", "phone").alias("base"), "values"), "fixed_formats")
+    value = F.regexp_replace("v.value", r"[.!?]+$", "")
+    values = (
+        found.where(F.size("values") > 0)
+        .dropDuplicates(ROW_KEY)
+        .select(*ROW_KEY, F.explode("values").alias("v"))
+        .select(*ROW_KEY, F.col("v.start").alias("start"), value.alias("value"), _patterns(F.col("v.before"), F.col("v.after")).alias("patterns"))
+        .withColumn("told", F.exists("patterns", lambda p: p.isin([f"{w}{mark} _" for w in TELLING for mark in ("", ":")])) & F.col("value").rlike("[0-9]"))
+        .withColumn("form", known_form(F.col("value")))
     )
+    values = stored(values, "possible_identifiers")
+    word_counts = rows.select(F.explode(F.split(F.lower("text"), WORDS)).alias("word")).where("word <> ''").groupBy("word").agg(F.count(F.lit(1)).alias("times"))
+    trusted = trusted_patterns(values.select(F.explode("patterns").alias("pattern"), "value", (F.col("told") | F.col("form")).alias("seed")), word_counts)
+    place = [*ROW_KEY, "start", "value"]
+    behind = values.select(*place, F.explode("patterns").alias("pattern")).join(trusted, "pattern").select(*place)
     further = (
-        cued.where(~F.col("known"))
-        .join(trusted_cues(cued), "cue")
+        behind.union(values.where("told").select(*place))
         .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end", "value")).alias("cued"))
-    )
-    return found.join(further, ROW_KEY, "left").select(
-        "doc_id", "base", F.coalesce("cued", F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")).alias("cued")
+        .agg(F.collect_set(F.struct("start", F.lit(4).alias("kind"), (F.col("start") + F.length("value")).alias("end"), "value")).alias("cued"))
     )
+    free = F.filter("cued", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])))
+    return found.join(further, ROW_KEY, "left").select("doc_id", "base", F.coalesce(free, F.expr(f"cast(array() as array<{SPAN}>)")).alias("cued"))
 
 
 def _listed(spans: Column) -> Column:

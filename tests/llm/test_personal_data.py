@@ -59,15 +59,61 @@ def test_fixed_formats_match_the_plain_patterns(spark):
     assert found == {i: expected(t) for i, t in enumerate(TEXTS)}
 
 
-def test_cues_of_known_identifiers_reveal_others(spark):
+def found_values(spark, texts):
+    return {r["doc_id"]: sorted(s["value"] for s in r["cued"]) for r in pii.find_personal_data(documents(spark, texts)).collect()}
+
+
+def test_patterns_of_known_identifiers_reveal_others(spark):
     # Invented credentials.
-    seeds = [f"say password={i}f3a9c1d7e5b2a8c4{i} here" for i in range(6)]
-    texts = [*seeds, "my password=correct-horse ok", "ratio: nothing-special", "ratio: something-else", "ratio: another-thing"]
-    found = {r["doc_id"]: [s["value"] for s in r["cued"]] for r in pii.find_personal_data(documents(spark, texts)).collect()}
+    seeds = [f"say secret={i}f3a9c1d7e5b2a8c4{i} here" for i in range(6)]
+    found = found_values(spark, [*seeds, "my secret=correct-horse ok", "ratio: nothing-special", "ratio: something-else", "ratio: another-thing"])
     assert found[6] == ["correct-horse"]
     assert found[7] == found[8] == found[9] == []
 
 
+def test_telling_words_short_values_and_values_with_spaces(spark):
+    # Invented numbers.
+    found = found_values(spark, ["SSN 123-45-6789", "pin=4821", "the account: 1234 5678 9012.", "In 1984 the 1200 people of the town had 3500 sheep"])
+    assert found == {0: ["123-45-6789"], 1: ["4821"], 2: ["1234 5678 9012"], 3: []}
+
+
+def test_prose_patterns_spread_from_value_to_value(spark):
+    # Invented numbers. "badge" is learned from values known behind "pin", "locker" from those behind "badge".
+    texts = [f"pin {n}" for n in range(4000, 4004)] + [f"badge {n}" for n in range(4000, 4007)] + [f"locker {n}" for n in range(4004, 4009)]
+    texts += [f"the {n}" for n in range(4000, 4004)] + ["the end of the day and the night and the rest"] * 3
+    found = found_values(spark, texts)
+    assert [found[i] for i in range(16)] == [[t.split()[1]] for t in texts[:16]]
+    assert all(found[i] == [] for i in range(16, len(texts)))
+
+
+def test_trusted_patterns_match_a_plain_loop(spark):
+    import random
+
+    pick = random.Random(5)
+    rows = [(f"w{pick.randint(0, 25)}{pick.choice([':', ''])} _", f"v{pick.randint(0, 150)}") for _ in range(260)]
+    seeds = {f"v{i}" for i in range(0, 150, 4)}
+    counts = {f"w{i}": pick.randint(1, 30) for i in range(26)}
+    values = {}
+    for pattern, value in rows:
+        values.setdefault(pattern, []).append(value)
+    usable = {p: set(v) for p, v in values.items() if len(set(v)) >= 3 and (":" in p or len(v) >= 0.5 * counts[p.split()[0]])}
+    known = set(seeds)
+    for _ in range(3):
+        trusted = {p for p, v in usable.items() if len(v & known) >= 0.5 * len(v)}
+        known |= {v for p in trusted for v in usable[p]}
+    found = spark.createDataFrame([(p, v, v in seeds) for p, v in rows], "pattern string, value string, seed boolean")
+    times = spark.createDataFrame(list(counts.items()), "word string, times long")
+    assert {r[0] for r in pii.trusted_patterns(found, times).collect()} == trusted
+    assert 0 < len(trusted) < len(usable)
+
+
+def test_many_values_in_one_text(spark):
+    # Invented keys and numbers.
+    text = " ".join(f"key{i}: {i:06d}" for i in range(20000)) + " a@b.cd"
+    row = pii.find_personal_data(documents(spark, [text])).first()
+    assert [(s["start"], s["value"]) for s in row["base"]] == [(len(text) - 6, "a@b.cd")]
+
+
 def test_repeated_ids_rows_and_an_empty_table(spark):
     rows = documents(spark, ["a@b.cd", "a@b.cd", "none"], ids=[1, 1, 1])
     assert sorted(len(r["base"]) for r in pii.find_personal_data(rows).collect()) == [0, 1, 1]
