@@ -95,8 +95,11 @@ def typed_incidents(incidents: DataFrame) -> DataFrame:
 
 
 def quarantined_incidents(incidents: DataFrame) -> DataFrame:
-    """Distinct raw rows with an unusable date: id, raw_date, reason."""
-    return quarantine_rows(with_event_time(incidents.dropDuplicates()))
+    """Distinct raw rows with an unusable date: id, raw_date, reason.
+
+    The few rows concerned are picked before copies are removed, so that the others are not shuffled.
+    """
+    return quarantine_rows(with_event_time(incidents).filter(F.col("event_time").isNull()).dropDuplicates())
 
 
 def write_quarantine(incidents: DataFrame, path: str) -> None:
@@ -243,7 +246,11 @@ def current_incident_table(spark: SparkSession, root: str, out_dir: str | None =
     out_dir = out_dir or job_folder(spark, "current_incident_table")
     merged = merge_updates(read_table(spark, root, "incidents"), read_table(spark, root, "incident_updates"))
     codes = read_table(spark, root, "offense_codes").select("iucr", "index_code").dropDuplicates(["iucr"])
+    # Both outputs read the merged rows, which are written once.
+    merged_path = f"{job_folder(spark, 'merged_incidents')}/merged"
     parsed = with_event_time(merged)
+    parsed.write.parquet(merged_path)
+    parsed = spark.read.schema(parsed.schema).parquet(merged_path)
     quarantine_rows(parsed).write.mode("overwrite").parquet(f"{out_dir}/current_quarantine")
     typed = typed_rows(parsed).join(codes, "iucr", "left").select(*TYPED_COLUMNS, "index_code")
     typed.write.mode("overwrite").parquet(f"{out_dir}/current_incidents")
