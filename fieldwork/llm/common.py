@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def free_shuffles(spark: SparkSession) -> None:
     """Let go of the shuffle files of finished steps, which stay until the driver collects its garbage."""
     gc.collect()
+    time.sleep(1.5)  # Python tells the JVM about dropped objects once a second
     spark._jvm.System.gc()
 
 
