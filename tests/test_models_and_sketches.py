@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from fieldwork.operators.ml import assemble_features, cut_forest_rmse, forest_regressor, rmse
 from fieldwork.plans import bars, incidents, ngrams, passengers, weekly
 from fieldwork.sources.tables import read_table
 from tests.conftest import data_dir
@@ -83,6 +85,27 @@ def test_tuning_grid_has_one_best(spark):
     assert best.best and len({r.test_rmse for r in got}) == 1
 
 
+def test_cut_forest_scores_like_the_forest_and_its_trees(spark):
+    rows = spark.range(600).select(F.pmod(F.xxhash64("id"), F.lit(40)).alias("a"), (F.col("id") % 7).alias("b"))
+    rows = assemble_features(["a", "b"]).transform(rows.withColumn("label", F.col("a") * F.col("b") + F.col("a") % 3)).cache()
+    model = forest_regressor(trees=4, depth=6).fit(rows)
+    got = cut_forest_rmse(model, rows, [1, 4], [0, 3, 6])
+    error = lambda m: m.transform(rows).agg(rmse(rows)).first()[0]
+    assert math.isclose(got[4, 6], error(model)) and math.isclose(got[1, 6], error(model.trees[0]))
+    shallow = RandomForestRegressor(numTrees=1, maxDepth=3, seed=1, featureSubsetStrategy="all").fit(rows)
+    deep = RandomForestRegressor(numTrees=1, maxDepth=6, seed=1, featureSubsetStrategy="all").fit(rows)
+    assert math.isclose(cut_forest_rmse(deep, rows, [1], [3, 6])[1, 3], error(shallow))
+
+
+def test_tuning_fits_one_forest_a_fold_and_the_best(spark, monkeypatch):
+    fits, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, *a: fits.append(self.getNumTrees()) or fit(self, *a))
+    rows = spark.range(400).selectExpr("cast(id % 4 as string) beat", "2015 year", "cast(id as int) week", "id % 9 label",
+                                       *(f"(id + {k}) % 9 lag_{k}" for k in weekly.LAGS))
+    got = weekly.tune_forest(rows, trees=(2, 3), depths=(2, 4))
+    assert got.count() == 4 and len(fits) == 4 and fits[:3] == [3, 3, 3]
+
+
 def _rank_ok(values, q, est):
     values = sorted(values)
     n = len(values)
