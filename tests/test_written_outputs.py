@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.operators.relational import unordered_pairs
 from fieldwork.plans import bars, eras, incidents, ngrams, passengers, weekly
+from fieldwork.sources.sinks import write_published_csv
 from fieldwork.sources.tables import INCIDENT_SCHEMA, PUBLISHED_CSV, read_published_csv, read_table
 from tests.conftest import data_dir, rows_of
 
@@ -118,3 +119,11 @@ def test_next_week_of_active_beats(spark):
         own = counts[counts["beat"] == r.beat]["n"].tolist()
         assert [r.lag_1, r.lag_2, r.lag_4, r.lag_24, r.lag_52] == [own[-k] for k in (1, 2, 4, 24, 52)]
     assert rows["prediction"].between(counts["n"].min(), counts["n"].max()).all()
+
+
+def test_published_files_stay_small(spark, tmp_path):
+    rows = read_table(spark, ROOT, "incidents").limit(95).coalesce(1)
+    write_published_csv(rows, f"{tmp_path}/csv", file_rows=20)
+    back = read_published_csv(spark, f"{tmp_path}/csv", INCIDENT_SCHEMA)
+    assert sorted(r[0] for r in back.groupBy("_metadata.file_name").count().select("count").collect()) == [15, 20, 20, 20, 20]
+    assert rows_of(back.toPandas()) == rows_of(rows.toPandas())
