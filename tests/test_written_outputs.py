@@ -1,6 +1,7 @@
 """What jobs leave in the folder they are given, and the order of sorted reports."""
 
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +128,18 @@ def test_published_files_stay_small(spark, tmp_path):
     back = read_published_csv(spark, f"{tmp_path}/csv", INCIDENT_SCHEMA)
     assert sorted(r[0] for r in back.groupBy("_metadata.file_name").count().select("count").collect()) == [15, 20, 20, 20, 20]
     assert rows_of(back.toPandas()) == rows_of(rows.toPandas())
+
+
+def test_update_changes_shuffle_each_extract_once(spark):
+    """Made-up times: the base row is newer, equal, older, missing, or there is none; one id repeats in both extracts."""
+    row = read_table(spark, ROOT, "incidents").limit(1).collect()[0].asDict()
+    day = lambda d: d and datetime(2020, 1, d)
+    frame = lambda rows: spark.createDataFrame([row | {"id": i, "updated_on": day(d), "beat": b} for i, d, b in rows], INCIDENT_SCHEMA)
+    base = frame([(1, 5, "a"), (2, 5, "a"), (3, 5, "a"), (4, None, "a"), (6, 5, "a"), (6, 5, "a"), (7, 5, "a"), (8, 5, "a"), (None, 5, "a")])
+    updates = frame([(1, 4, "b"), (2, 5, "b"), (3, 6, "a"), (4, 1, "b"), (5, 1, "b"), (6, 6, "b"), (6, 7, "a"), (7, None, "b"), (None, 1, "b")])
+    got = incidents.update_changes(base, updates)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 2
+    new, same, beat = ("new", []), ("unchanged", []), ("corrected", ["beat"])
+    assert {r["id"]: (r["status"], r["changed_columns"]) for r in got.collect()} == {1: same, 2: beat, 3: same, 4: beat, 5: new, 6: same, 7: same, None: new}
+    assert got.count() == 8
