@@ -1,21 +1,24 @@
 """Phrases whose words occur together more often than chance, for every language of a corpus.
 
-The texts are dealt into a few shards, and each is mined completely with the support lowered in
-proportion to its size: a phrase that is frequent in the corpus reaches that in one shard at least.
-Words come first, then pairs of them, then longer phrases, as these are made of frequent shorter ones. The
-union of what is frequent somewhere goes into a filter of fixed size, and a last pass counts all that the
-filter lets through. As the filter lets through every candidate, these counts are exact.
+Tasks count the phrases of their texts by hash, and the sums over all tasks tell which are frequent.
+Words come first, then pairs of them, then longer phrases, as these are made of frequent shorter ones; a
+filter of fixed size carries the frequent ones from step to step. What it lets through by mistake is
+counted too, and dropped for its sum. A last pass spells each frequent phrase in one task that has it.
+
+Hashes have 64 bits, so that the chance of two phrases being taken for one is below one in a million
+for a frequent phrase among ten billion others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +27,6 @@ from fieldwork.llm.common import free_shuffles, stored, table, text_of
 SUPPORT = 100
 LONGEST = 5
 BEST = 2000
-SHARDS = 8
 STEPS = ((1, 1), (2, 2), (3, LONGEST))  # lengths that are mined together
 SHARE = 1 << 25  # bytes of text in which a task counts at once
 SLICE = 1 << 21  # bytes of text that are cut into words at once
@@ -110,8 +112,7 @@ def phrases(lang: str, ids: np.ndarray, words: pa.Array, known: np.ndarray, test
         last = word_hashes[ids[at[first] + length - 1]]
         hashes = last if before is None else joined(hashes[before[first]], last)
         if length <= tested:
-            cell = hashes >> np.uint64(64 - FILTER_BITS)
-            found = (known[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
+            found = passed(known, hashes)
             here = found[number]
             yield length, at[first[found]], times[found], hashes[found]
             at, number = at[here], number[here]
@@ -122,40 +123,80 @@ def phrases(lang: str, ids: np.ndarray, words: pa.Array, known: np.ndarray, test
         at, before = at[follows], number[follows]
 
 
-def candidate_filter(rows: DataFrame, support: int) -> np.ndarray:
-    """Bits of the hashes of all phrases that are frequent in some shard."""
-    spark = rows.sparkSession
-    shard = F.pmod(F.spark_partition_id(), F.lit(SHARDS)).alias("shard")
-    sizes = {r["shard"]: r["bytes"] for r in rows.select(shard, F.octet_length("text").alias("bytes")).groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect()}
-    lowered = [max(1, -(-support * sizes.get(k, 0) // max(1, sum(sizes.values())))) for k in range(SHARDS)]
-    cell = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+def with_bits(known: np.ndarray, hashes: DataFrame) -> np.ndarray:
+    """The filter ``known`` with the bits of all in column ``hash`` set as well."""
+    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS + 6).alias("place")
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int))")
-    known = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    found = hashes.groupBy(place).agg(F.bit_or(bit).alias("bits")).toArrow()
+    known = known.copy()
+    known[found["place"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
+    return known
+
+
+def passed(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the filter ``known`` lets through."""
+    cell = hashes >> np.uint64(64 - FILTER_BITS)
+    return (known[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
+
+
+def frequent_phrases(rows: DataFrame, support: int) -> tuple[DataFrame, np.ndarray]:
+    """``hash``, ``times`` and a ``task`` that has it, of each phrase that occurs ``support`` times, and their filter."""
+    spark = rows.sparkSession
+    known, every = np.zeros(1 << (FILTER_BITS - 6), np.uint64), []
     for shortest, longest in STEPS:
-        mined = rows.mapInArrow(mine(spark.sparkContext.broadcast(known), shortest, longest), "hash long, times int")
-        counted = mined.select(shard, "hash", "times").repartition("hash").groupBy("shard", "hash").agg(F.sum("times").alias("times"))
-        here = F.col("times") >= F.element_at(F.array(*map(F.lit, lowered)), F.col("shard") + 1)
-        # Phrases that all shards together hold too rarely need no second look.
-        frequent = counted.groupBy("hash").agg(F.max(here).alias("somewhere"), F.sum("times").alias("times")).where(F.col("somewhere") & (F.col("times") >= support))
-        found = frequent.groupBy(F.shiftright(cell, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
-        known = known.copy()
-        known[found["place"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
+        mined = rows.mapInArrow(mine(spark.sparkContext.broadcast(known), shortest, longest), "hash long, times int, task int")
+        counted = mined.repartition("hash").groupBy("hash").agg(F.sum("times").alias("times"), F.min("task").alias("task"))
+        every.append(stored(counted.where(F.col("times") >= support), "frequent_phrases"))
+        known = with_bits(known, every[-1])
         free_shuffles(spark)
-    return known
+    return reduce(DataFrame.unionAll, every), known
 
 
 def mine(known: Broadcast, shortest: int, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts the phrases of ``shortest`` to ``longest`` words in a task, by hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         for share in shares(batches):
             for length, _, times, hashes in phrases(*share, known.value, shortest - 1, longest):
                 for k in range(0, len(times) if length >= shortest else 0, BATCH):
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes[k : k + BATCH].view(np.int64)), pa.array(times[k : k + BATCH].astype(np.int32))], ["hash", "times"])
+                    some = hashes[k : k + BATCH].view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(times[k : k + BATCH].astype(np.int32)), pa.array(np.full(len(some), task, np.int32))], ["hash", "times", "task"])
 
     return count
 
 
+def turns_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One hash for each phrase and the task that spells it."""
+    for batch in batches:
+        hashes, tasks = (c.to_numpy().astype(np.int64).view(np.uint64) for c in batch.columns)
+        yield pa.RecordBatch.from_arrays([pa.array(joined(hashes, tasks).view(np.int64))], ["hash"])
+
+
+def spell(filters: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Writes out the phrases that a task has and is to spell, and counts the words of each language in a row of phrase ``TOTAL``."""
+    names = ["lang", "phrase", "words", "hash", "times"]
+
+    def batch(lang: str, texts: pa.Array, length: int, hashes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array([lang] * len(times)), texts.cast(pa.string()), pa.array(np.full(len(times), length, np.int32)), pa.array(hashes.view(np.int64)), pa.array(times.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, names)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, turns = filters.value
+        task = np.uint64(TaskContext.get().partitionId())
+        for lang, ids, words in shares(batches):
+            breaks = pc.index(words, BREAK).as_py()
+            yield batch(lang, pa.array([TOTAL]), 0, np.zeros(1, np.uint64), np.array([np.count_nonzero(ids != breaks)]))
+            for length, first, times, hashes in phrases(lang, ids, words, known):
+                mine = np.arange(len(first)) if turns is None else np.flatnonzero(passed(turns, joined(hashes, task)))
+                for k in range(0, len(mine), BATCH):
+                    some = mine[k : k + BATCH]
+                    parts = [words.take(pa.array(ids[first[some] + place])) for place in range(length)]
+                    yield batch(lang, pc.binary_join_element_wise(*parts, SPACE), length, hashes[some], times[some])
+
+    return write
+
+
 def phrase_counts(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
     """``lang``, ``phrase``, its number of ``words`` and of ``times``, where that is ``support`` or more.
 
@@ -165,24 +206,19 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
     rows = docs.select(F.coalesce(docs["lang"], F.lit("und")).alias("lang"), text_of(docs).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = rows.coalesce(max(spark.sparkContext.defaultParallelism, size // SHARE))
-    known = spark.sparkContext.broadcast(candidate_filter(rows, support))
-    names = ["lang", "phrase", "words", "times"]
-
-    def batch(lang: str, texts: pa.Array, length: int, times: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(times)), texts.cast(pa.string()), pa.array(np.full(len(times), length, np.int32)), pa.array(times.astype(np.int64))], names)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, ids, words in shares(batches):
-            breaks = pc.index(words, BREAK).as_py()
-            yield batch(lang, pa.array([TOTAL]), 0, np.array([np.count_nonzero(ids != breaks)]))
-            for length, first, times, _ in phrases(lang, ids, words, known.value):
-                for k in range(0, len(first), BATCH):
-                    at = first[k : k + BATCH]
-                    parts = [words.take(pa.array(ids[at + place])) for place in range(length)]
-                    yield batch(lang, pc.binary_join_element_wise(*parts, SPACE), length, times[k : k + BATCH])
-
-    counted = rows.mapInArrow(count, "lang string, phrase string, words int, times long")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times")).where((F.col("times") >= support) | (F.col("phrase") == TOTAL))
+    frequent, known = frequent_phrases(rows, support)
+    count = frequent.count()
+    # A task spells the phrases that it was found to have. Some are missing where the input is dealt
+    # to the tasks anew each time it is read; then every task spells all that it has.
+    spoken = with_bits(np.zeros_like(known), frequent.select("hash", "task").mapInArrow(turns_of, "hash long"))
+    for turns in (spoken, None):
+        spelling = spell(spark.sparkContext.broadcast((known, turns)))
+        spelled = stored(rows.mapInArrow(spelling, "lang string, phrase string, words int, hash long, times long"), "spelled_phrases")
+        found = spelled.where(F.col("words") > 0).select("lang", "phrase", "words", "hash").distinct().join(frequent.select("hash", "times"), "hash").drop("hash")
+        if turns is None or found.count() >= count:
+            break
+    totals = spelled.where(F.col("words") == 0).groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
+    return found.unionByName(totals)
 
 
 def collocations(docs: DataFrame, support: int = SUPPORT, best: int = BEST) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldwork.llm import collocations as c
 from tests.conftest import data_dir, rows_of
@@ -46,6 +47,22 @@ def test_phrases_match_a_plain_count(spark, support, best):
     assert sorted(map(tuple, c.collocations(docs, support, best).collect())) == expected(rows, support, best)
 
 
+def test_rows_dealt_anew_at_each_reading_lose_no_phrase(spark):
+    rows = texts()
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(6, F.expr("uuid()"))
+    assert sorted(map(tuple, c.collocations(docs, 12, 2000).collect())) == expected(rows, 12, 2000)
+
+
+def test_each_frequent_phrase_is_spelled_once(spark, monkeypatch):
+    """However many tasks have a phrase; only the totals come once a task."""
+    written, keep = [], c.stored
+    monkeypatch.setattr(c, "stored", lambda df, job: written.append((job, keep(df, job))) or written[-1][1])
+    docs = spark.createDataFrame([("en", "one two three four five six")] * 400, "lang string, text string").repartition(8)
+    counts = c.phrase_counts(docs, 100).where("words > 0")
+    spelled = [df.where("words > 0") for job, df in written if job == "spelled_phrases"]
+    assert len(spelled) == 1 and spelled[0].count() == counts.count() == 6 + 5 + 4 + 3 + 2
+
+
 def test_small_shares_count_the_same():
     import pyarrow as pa
 
