@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from fieldwork.llm.common import FREE_SHUFFLES, stored
+from fieldwork.llm.common import FREE_SHUFFLES, stored, stored_by
 
 
 def test_a_stored_table_leaves_no_shuffle_files(spark):
@@ -16,3 +16,16 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
     assert shuffled() <= before
     assert spark.conf.get(FREE_SHUFFLES) == setting
     assert table.count() == 10
+
+
+def test_joins_on_the_keys_of_a_bucketed_table_do_not_shuffle_it(spark):
+    rows = spark.range(100).select("id", (F.col("id") % 3).alias("part"), F.lit("text").alias("text"))
+    tables = spark.catalog.listTables()
+    table = stored_by(rows, ["id", "part"], "texts")
+    few = rows.where("id < 20").groupBy("id", "part").agg(F.collect_list("text").alias("texts"))
+    joined = table.join(few.hint("merge"), ["id", "part"], "left")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1  # the one that groups the few rows
+    assert joined.where("texts is not null").count() == 20
+    assert sorted(table.collect()) == sorted(rows.collect())
+    assert spark.catalog.listTables() == tables
