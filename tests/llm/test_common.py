@@ -1,18 +1,20 @@
 """Steps that several corpus operators share."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldwork.llm.common import FREE_SHUFFLES, stored, stored_by
 
 
-def test_a_stored_table_leaves_no_shuffle_files(spark):
+@pytest.mark.parametrize("store", [stored, lambda df, job: stored_by(df, ["k"], job)])
+def test_a_stored_table_leaves_no_shuffle_files(spark, store):
     def shuffled():
         files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
         return {f for f in files.split("\n") if "shuffle_" in f}
 
     before, setting = shuffled(), spark.conf.get(FREE_SHUFFLES)
     rows = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
-    table = stored(rows, "counts")
+    table = store(rows, "counts")
     assert shuffled() <= before
     assert spark.conf.get(FREE_SHUFFLES) == setting
     assert table.count() == 10
