@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from fieldwork.llm.repeats import remove_repeats
+from fieldwork.llm.repeats import RUNS, remove_repeats, settle
 from tests.llm.frames import documents
 
 
@@ -45,3 +45,12 @@ def test_repeated_and_missing_ids(spark):
     rows = remove_repeats(documents(spark, [long, long, long, "x" + long], ids=[None, 5, 5, 5])).collect()
     assert sum(r["n_removed"] > 0 for r in rows) == 2  # one of the two texts with id 5, and the row without an id
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_runs_of_a_single_string_are_settled_without_comparing_cores(spark):
+    rows = [(1, 7, doc, 0, 5, 1, 5) for doc in (3, 4)] + [(1, 8, 5, 0, 9, 1, 9), (None, None, 6, 0, 2, 1, 0)]
+    runs = spark.createDataFrame(rows, RUNS)
+    for single, cut in ((False, {3, 5}), (True, set())):
+        spans, open_ = settle(runs, True, 100, single)
+        assert sorted(map(tuple, spans.collect())) == [(4, 0, 5, 105), (6, 0, 2, 102)]
+        assert {r["doc"] for r in open_.collect()} == cut
