Personal data: search texts for addresses and numbers with less work

Symptom: personal_data took 1069 CPU seconds a GB on 0.10 GB of documents.
Evidence: 85 of its JVM seconds went into searching the texts; the patterns for IP addresses and card numbers looked back at every character, and the one for e-mail addresses read texts without an @.
Fix: numbers are matched from their first digit on, and only then is the text before them looked at; texts without an @ are not searched for e-mail addresses. Matches are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1059 -> 702 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 71 -> 47 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 8620 -> 5241 s, shuffle 1.24 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 12.34 -> 12.34 GB, longest task 167 -> 97 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 0.6 GB of input CPU 591 -> 371 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from fieldwork.llm.common import ROW_KEY, row_key, stored, table, text_of
 
 # Possessive and with a look at the character before, so that long runs of digits or letters are
-# read once; what they match is what the plain patterns match.
+# read once; what they match is what the plain patterns match. Numbers start with the digit, as most
+# places have none, and only then look at what is before it.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}(?![ -]?[0-9])"
+IP = r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
+CARD = r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){11,18}(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone", "cued")
@@ -36,11 +37,12 @@ BLOCK = 256
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
-def _located(text: Column, pattern: str) -> Column:
+def _located(text: Column, pattern: str, part: str = "") -> Column:
     """Matches of ``pattern`` as (start, end, value, before, after), counted in code points.
 
     Positions are added up in blocks, so that a text with many matches does not copy all earlier ones
-    for each. ``before`` and ``after`` are the text next to a match, up to the next match.
+    for each. ``before`` and ``after`` are the text next to a match, up to the next match. Texts without
+    ``part``, which every match has, are not searched.
     """
     none = F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string,after:string>>)")
     between = F.split(text, pattern, -1)
@@ -65,12 +67,12 @@ def _located(text: Column, pattern: str) -> Column:
 
     # The array of one element makes the matches a variable, found once and not for every block.
     found = F.element_at(F.transform(F.array(F.filter(pieces, lambda x: x["hit"].isNotNull())), walked), 1)
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    return F.when(text.contains(part) & text.rlike(pattern), found).otherwise(none)
 
 
-def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
+def _spans(text: Column, pattern: str, kind: int, keep, part: str = "") -> Column:
     """Matches of ``pattern`` as (start, kind, end, value); ``keep`` tests a value."""
-    kept = F.filter(_located(text, pattern), lambda s: keep(s["value"]))
+    kept = F.filter(_located(text, pattern, part), lambda s: keep(s["value"]))
     return F.transform(kept, lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
 
 
@@ -87,7 +89,7 @@ def _luhn(value: Column) -> Column:
 def fixed_formats(text: Column) -> dict[str, Column]:
     """The spans of each fixed format in ``text``, checked for value."""
     return {
-        "email": _spans(text, EMAIL, 0, lambda v: F.lit(True)),
+        "email": _spans(text, EMAIL, 0, lambda v: F.lit(True), part="@"),
         "ip": _spans(text, IP, 1, lambda v: v.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
         "card": _spans(text, CARD, 2, _luhn),
         "phone": _spans(text, PHONE, 3, lambda v: F.length(_digits(v)).between(9, 15)),

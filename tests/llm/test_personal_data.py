@@ -1,6 +1,7 @@
 """Fixed formats against the plain patterns run by Python; cues on values made up for the test."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -59,6 +60,15 @@ def test_fixed_formats_match_the_plain_patterns(spark):
     assert found == {i: expected(t) for i, t in enumerate(TEXTS)}
 
 
+def test_numbers_start_where_those_of_the_plain_patterns_do():
+    pick = random.Random(5)
+    for _ in range(3000):
+        text = "".join(pick.choice("01 -.x" if pick.random() < 0.4 else "0123456789.") for _ in range(pick.randint(0, 60)))
+        assert [m.span() for m in re.finditer(pii.IP, text)] == [m.span() for m in re.finditer(PLAIN["ip"], text)]
+        cards = [m.span() for m in re.finditer(PLAIN["card"], text) if 12 <= len(re.sub("[^0-9]", "", m[0])) <= 19]
+        assert [m.span() for m in re.finditer(pii.CARD, text)] == cards
+
+
 def found_values(spark, texts):
     return {r["doc_id"]: sorted(s["value"] for s in r["cued"]) for r in pii.find_personal_data(documents(spark, texts)).collect()}
 
